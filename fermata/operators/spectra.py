@@ -124,7 +124,7 @@ def batch_matrix(batch: pa.RecordBatch, names: Sequence[str], zero_missing: bool
         arr = batch.column(name)
         if arr.null_count:
             arr = pc.fill_null(arr, 0.0 if zero_missing else float("nan"))
-        cols.append(np.asarray(arr.to_numpy(zero_copy_only=False), dtype=np.float64))
+        cols.append(np.array(arr.to_numpy(zero_copy_only=False), dtype=np.float64))
     x = np.column_stack(cols) if cols else np.zeros((batch.num_rows, 0))
     if zero_missing:
         x[np.isnan(x)] = 0.0
@@ -141,7 +141,7 @@ def list_matrix(arr: pa.Array, zero_missing: bool = True) -> np.ndarray:
     flat = arr.flatten()
     if flat.null_count:
         flat = pc.fill_null(flat, 0.0 if zero_missing else float("nan"))
-    values = np.asarray(flat.to_numpy(zero_copy_only=False), dtype=np.float64)
+    values = np.array(flat.to_numpy(zero_copy_only=False), dtype=np.float64)
     x = values.reshape(rows, -1)
     if zero_missing:
         x[np.isnan(x)] = 0.0
@@ -155,9 +155,54 @@ def matrix_list(x: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(x).ravel(), pa.float64()))
 
 
-def spectrum_filter(
+def pack_channels(
     df: DataFrame,
     wavenumbers: Sequence[int],
+    keep: Sequence[str] = ("id",),
+    out: str = "spectrum",
+    zero_missing: bool = False,
+) -> DataFrame:
+    """Gather the named channel columns into one ``array<double>`` per row, in the listed order.
+
+    The first operator on wide rows: after it every plan handles rows of a few fields. Values
+    are cast from float exactly; null channels stay null elements and NaN stays NaN unless
+    ``zero_missing`` reads both as 0.
+    """
+    names = [channel_column(w) for w in wavenumbers]
+    keep = list(keep)
+    n = len(names)
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = b.num_rows
+            values = np.empty((rows, n), dtype=np.float64)
+            mask = np.zeros((rows, n), dtype=bool) if not zero_missing else None
+            for j, name in enumerate(names):
+                arr = b.column(name)
+                values[:, j] = np.asarray(arr.to_numpy(zero_copy_only=False), dtype=np.float64)
+                if arr.null_count:
+                    nulls = np.asarray(arr.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+                    if zero_missing:
+                        values[nulls, j] = 0.0
+                    else:
+                        mask[:, j] = nulls
+            if zero_missing:
+                values[np.isnan(values)] = 0.0
+                flat = pa.array(values.ravel(), pa.float64())
+            else:
+                flat = pa.array(values.ravel(), pa.float64(), mask=mask.ravel())
+            offsets = pa.array(np.arange(0, rows * n + 1, n, dtype=np.int32))
+            packed = pa.ListArray.from_arrays(offsets, flat)
+            yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [packed], names=[*keep, out])
+
+    in_schema = df.select(*keep).schema
+    schema = T.StructType([*in_schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
+    return df.select(*keep, *names).mapInArrow(kernel, schema)
+
+
+def spectrum_filter(
+    df: DataFrame,
+    column: str,
     stage: str,
     out: str = "values",
     keep: Sequence[str] = ("id",),
@@ -165,10 +210,9 @@ def spectrum_filter(
 ) -> DataFrame:
     """Apply one stage (``baseline``, ``smooth``, ``derivative``, ``preprocess``) per reading.
 
-    Input: the named channel columns (null or NaN read as 0). Output: ``keep`` columns plus an
-    array of ``len(wavenumbers)`` doubles.
+    Input: an ``array<double>`` column of equal-length spectra (null or NaN elements read as 0).
+    Output: ``keep`` columns plus an array of the same length.
     """
-    names = [channel_column(w) for w in wavenumbers]
     keep = list(keep)
 
     def run(x: np.ndarray) -> np.ndarray:
@@ -184,13 +228,15 @@ def spectrum_filter(
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            y = run(batch_matrix(b, names))
+            if b.num_rows == 0:
+                continue
+            y = run(list_matrix(b.column(column)))
             cols = [b.column(k) for k in keep] + [matrix_list(y)]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, out])
 
     in_schema = df.select(*keep).schema
     schema = T.StructType([*in_schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
-    return df.select(*keep, *names).mapInArrow(kernel, schema)
+    return df.select(*keep, column).mapInArrow(kernel, schema)
 
 
 def affine_scores(
