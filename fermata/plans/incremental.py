@@ -48,7 +48,7 @@ from fermata.plans.context import (
     sample_context,
 )
 from fermata.schema import PREDICTION_SCHEMA, RAMAN_CONTEXT_SCHEMA, SAMPLE_CONTEXT_SCHEMA
-from fermata.sources.tables import scan_if_exists, shared_scratch, table_exists, with_sample_date
+from fermata.sources.tables import scan_if_exists, shared_scratch, with_sample_date
 
 MINUTE = 60_000_000
 LOAD_LOOKBACK = 7 * MINUTE
@@ -88,9 +88,12 @@ class Progress:
 
 
 def read_progress(spark: SparkSession, sink: str) -> Progress:
-    """The sink's last committed ``now`` and its window start; empty when the sink is missing."""
+    """The sink's last committed ``now`` and its window start; empty when the sink is missing.
+
+    A sink whose runs found nothing to append holds only its progress log; it exists, empty.
+    """
     log = scan_if_exists(spark, f"{sink}/_progress", PROGRESS_SCHEMA)
-    if log is None or not table_exists(spark, sink):
+    if log is None:
         return Progress(None, None)
     row = log.agg(F.max("now_us").alias("now"), F.min("window_start_us").alias("start")).first()
     return Progress(row["now"], row["start"])

@@ -89,11 +89,12 @@ def pack_spectrum(wavenumbers: Sequence[int] = ALL_CHANNELS) -> Column:
 def land_raw_readings(readings: DataFrame, out_path: str, rows_per_file: int = 10_000) -> None:
     """Write the raw zone: one row per reading, the spectrum packed into one array column.
 
-    Repeated landings collapse to one row; files hold at most ``rows_per_file`` rows.
+    The channels are packed by an Arrow kernel first, so the collapse of repeated landings
+    shuffles rows of 24 fields rather than 1,624; files hold at most ``rows_per_file`` rows.
     """
-    landed = collapse_wide_copies(readings).select(
-        *READING_COLUMNS, pack_spectrum(ALL_CHANNELS).alias("spectrum")
-    )
+    from fermata.operators.spectra import pack_channels
+
+    landed = pack_channels(readings, ALL_CHANNELS, READING_COLUMNS, "spectrum").dropDuplicates(["id"])
     (
         landed.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
