@@ -40,8 +40,9 @@ SEGMENT_COLUMNS = ("id", "vessel", "time_h")
 DEFAULT_ANCHOR_TS = dt.datetime(2026, 3, 1, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
 
 
-def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_readings(spark, table_path(data_dir, "raw_readings"))
+def raw_readings(spark: SparkSession, data_dir: str, channels: bool = True) -> DataFrame:
+    """The raw readings of a data folder; ``channels=False`` declares the reading columns only."""
+    return read_raw_readings(spark, table_path(data_dir, "raw_readings"), channels)
 
 
 def distinct_readings(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -97,19 +98,19 @@ def first_sample_day(batched: DataFrame):
 
 def run_number_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start readings with their dense batch numbers."""
-    readings = distinct_readings(raw_readings(spark, data_dir), [*SEGMENT_COLUMNS, "sample_ts"])
+    readings = distinct_readings(raw_readings(spark, data_dir, channels=False), [*SEGMENT_COLUMNS, "sample_ts"])
     return number_batches(readings).select("start_id", "vessel", "sample_ts", "batch_number")
 
 
 def run_batch_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-open id ranges of every batch."""
-    readings = distinct_readings(raw_readings(spark, data_dir), SEGMENT_COLUMNS)
+    readings = distinct_readings(raw_readings(spark, data_dir, channels=False), SEGMENT_COLUMNS)
     return batch_bounds(readings)
 
 
 def run_batch_first_id(spark: SparkSession, data_dir: str, batch: int = 31) -> DataFrame:
     """The first id of batch 31 (or of the last batch when there are fewer)."""
-    readings = distinct_readings(raw_readings(spark, data_dir), SEGMENT_COLUMNS)
+    readings = distinct_readings(raw_readings(spark, data_dir, channels=False), SEGMENT_COLUMNS)
     return batch_first_id(number_batches(readings, keep=()), batch)
 
 
@@ -121,7 +122,7 @@ def run_assign_timestamps(
     step_ms: int = 60,
 ) -> DataFrame:
     """Replay clock of every batched reading, anchored at the first reading of a batch."""
-    readings = distinct_readings(raw_readings(spark, data_dir), SEGMENT_COLUMNS)
+    readings = distinct_readings(raw_readings(spark, data_dir, channels=False), SEGMENT_COLUMNS)
     batched = segment_batches(readings).select("id")
     starts = number_batches(readings, keep=())
     return assign_timestamps(batched, starts, anchor_ts, batch, step_ms).select("id", "replay_ts")
@@ -129,25 +130,25 @@ def run_assign_timestamps(
 
 def run_assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense row numbers in export (id) order over distinct ids."""
-    ids = raw_readings(spark, data_dir).select("id").distinct()
+    ids = raw_readings(spark, data_dir, channels=False).select("id").distinct()
     return dense_row_number(ids, "id", "row_no")
 
 
 def run_build_batch_context(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
     """Write the batch context dataset (overwritten as a whole) and read it back."""
     out = shared_scratch(spark, "batch-context")
-    parquet_overwrite(batch_context(raw_readings(spark, data_dir)), out, files=files)
+    parquet_overwrite(batch_context(raw_readings(spark, data_dir, channels=False)), out, files=files)
     return spark.read.parquet(out)
 
 
 def run_build_sample_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """``t_sample_context`` rows for every batched reading."""
-    return sample_context(batched_readings(raw_readings(spark, data_dir), SAMPLE_SOURCE_COLUMNS))
+    return sample_context(batched_readings(raw_readings(spark, data_dir, channels=False), SAMPLE_SOURCE_COLUMNS))
 
 
 def run_build_raman_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """``t_raman_context`` rows for every batched reading."""
-    return raman_context(batched_readings(raw_readings(spark, data_dir), RAMAN_SOURCE_COLUMNS))
+    return raman_context(batched_readings(raw_readings(spark, data_dir, channels=False), RAMAN_SOURCE_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the relational queries above, over the tables as views ------------

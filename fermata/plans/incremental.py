@@ -201,7 +201,7 @@ def day_zero_us(batched: DataFrame) -> int:
 
 def load_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batched readings with everything the loads need, materialised once per job."""
-    batched = batched_readings(raw_readings(spark, data_dir), LOAD_COLUMNS)
+    batched = batched_readings(raw_readings(spark, data_dir, channels=False), LOAD_COLUMNS)
     path = shared_scratch(spark, "batched")
     batched.write.parquet(path)
     return spark.read.parquet(path)
@@ -292,7 +292,7 @@ def run_partitioned_context_table(spark: SparkSession, data_dir: str) -> DataFra
     """Sample context stored by sample date, batch rows together, read back with the date."""
     from fermata.sources.tables import table_append_clustered
 
-    batched = batched_readings(raw_readings(spark, data_dir), SAMPLE_SOURCE_COLUMNS)
+    batched = batched_readings(raw_readings(spark, data_dir, channels=False), SAMPLE_SOURCE_COLUMNS)
     path = shared_scratch(spark, "sample-context")
     table_append_clustered(sample_context(batched), path)
     return spark.read.schema(with_date_field(SAMPLE_CONTEXT_SCHEMA)).parquet(path)
@@ -326,7 +326,7 @@ def run_replay_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = runs.where(F.col("state") == "success")
     first = ok.where(F.col("full_backfill")).agg(F.min(F.unix_micros("logical_ts"))).first()[0]
     last = ok.where(F.col("job").isin("load", "backfill")).agg(F.max(F.unix_micros("logical_ts"))).first()[0]
-    batched = batched_readings(raw_readings(spark, data_dir), ["landed_at", *SAMPLE_SOURCE_COLUMNS])
+    batched = batched_readings(raw_readings(spark, data_dir, channels=False), ["landed_at", *SAMPLE_SOURCE_COLUMNS])
     if first is None or last is None:
         return spark.createDataFrame([], SAMPLE_CONTEXT_SCHEMA)
     return sample_context(due_readings(batched, first - BACKFILL_LOOKBACK, last))

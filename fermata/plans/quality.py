@@ -14,7 +14,7 @@ from fermata.functions.columns import (
     utc_midnight,
     valid,
 )
-from fermata.operators.spectra import spectrum_flags
+from fermata.operators.spectra import pack_channels, spectrum_flags
 from fermata.plans.context import (
     BATCHED_READINGS_SQL,
     batched_readings,
@@ -23,7 +23,6 @@ from fermata.plans.context import (
     segment_batches,
 )
 from fermata.schema import ALL_CHANNELS, RAW_READINGS_SCHEMA
-from fermata.sources.readings import collapse_wide_copies
 
 SATURATION = 65535.0
 HOUR_MICROS = 3_600_000_000
@@ -174,25 +173,18 @@ def approx_channel_quantiles(
 ) -> DataFrame:
     """Approximate 1st, 50th and 99th percentile and exact count of valid values per channel.
 
-    The channel columns are unpivoted into (wavenumber, value) and aggregated with mergeable
-    quantile sketches; relative rank error is 1/accuracy.
+    Channels are packed by an Arrow kernel, copies collapsed on the packed rows, and the array
+    exploded to (position, value) for mergeable quantile sketches per channel; the relative
+    rank error is 1/accuracy.
     """
-    distinct = collapse_wide_copies(raw.select("id", *[f"raman_{w}" for w in wavenumbers]))
-    long = distinct.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(w).alias("wavenumber"), F.col(f"raman_{w}").cast("double").alias("v"))
-                    for w in wavenumbers
-                ]
-            )
-        ).alias("p")
-    ).select("p.wavenumber", "p.v")
+    packed = pack_channels(raw, wavenumbers, ["id"], "s").dropDuplicates(["id"])
+    long = packed.select(F.posexplode("s").alias("pos", "v"))
     ok = F.when(valid("v"), F.col("v"))
     q = F.percentile_approx(ok, [0.01, 0.5, 0.99], accuracy)
-    agg = long.groupBy("wavenumber").agg(F.count(ok).alias("n_values"), q.alias("q"))
+    agg = long.groupBy("pos").agg(F.count(ok).alias("n_values"), q.alias("q"))
+    first, step = wavenumbers[0], (wavenumbers[1] - wavenumbers[0]) if len(wavenumbers) > 1 else -1
     return agg.select(
-        F.col("wavenumber").cast("int"),
+        (F.lit(first) + F.col("pos") * F.lit(step)).cast("int").alias("wavenumber"),
         "n_values",
         F.col("q")[0].alias("q01"),
         F.col("q")[1].alias("q50"),
@@ -247,18 +239,18 @@ def run_duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = distinct_readings(raw_readings(spark, data_dir), ["vessel", "sample_ts", "landed_at"])
+    readings = distinct_readings(raw_readings(spark, data_dir, channels=False), ["vessel", "sample_ts", "landed_at"])
     return late_arrivals(readings)
 
 
 def run_data_quality_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return data_quality_by_vessel(raw_readings(spark, data_dir))
+    return data_quality_by_vessel(raw_readings(spark, data_dir, channels=False))
 
 
 def run_pending_readings(
     spark: SparkSession, data_dir: str, now: dt.datetime | None = None
 ) -> DataFrame:
-    raw = raw_readings(spark, data_dir)
+    raw = raw_readings(spark, data_dir, channels=False)
     readings = distinct_readings(raw, ["vessel", "time_h", "sample_ts", "landed_at"])
     if now is None:
         at = days_after(day_zero(segment_batches(readings)), 2.5)
@@ -287,12 +279,12 @@ def run_approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_approx_daily_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_daily_landings(raw_readings(spark, data_dir).select("id", "vessel", "landed_at"))
+    return approx_daily_landings(raw_readings(spark, data_dir, channels=False).select("id", "vessel", "landed_at"))
 
 
 def run_approx_concentration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_concentration_quantiles(
-        batched_readings(raw_readings(spark, data_dir), ["recipe", "penicillin_g_l"])
+        batched_readings(raw_readings(spark, data_dir, channels=False), ["recipe", "penicillin_g_l"])
     )
 
 

@@ -105,7 +105,7 @@ def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reading_to_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    batched = batched_readings(raw_readings(spark, data_dir), ["sample_ts", "landed_at"])
+    batched = batched_readings(raw_readings(spark, data_dir, channels=False), ["sample_ts", "landed_at"])
     return reading_to_load_run(batched, scheduler_runs(spark, data_dir))
 
 

@@ -111,10 +111,16 @@ def raw_predictions(raw: DataFrame, models: Sequence[CompiledModel], outs: Seque
     return affine_scores(raw, union, weights, offsets, outs, keep=("id", "vessel"))
 
 
-def score_readings(raw: DataFrame, model: CompiledModel, extra: Sequence[str] = ()) -> DataFrame:
-    """The prediction table rows of every batched reading (plus ``extra`` reading columns)."""
-    preds = only_batched(raw_predictions(raw, [model], ["_pred"]), raw).drop("vessel").dropDuplicates(["id"])
-    context = batched_readings(raw, ["sample_ts", TARGET, *extra])
+def score_readings(
+    raw: DataFrame, model: CompiledModel, extra: Sequence[str] = (), narrow: DataFrame | None = None
+) -> DataFrame:
+    """The prediction table rows of every batched reading (plus ``extra`` reading columns).
+
+    ``narrow`` may be the same readings declared without channel columns, for the batch labels.
+    """
+    narrow = raw if narrow is None else narrow
+    preds = only_batched(raw_predictions(raw, [model], ["_pred"]), narrow).drop("vessel").dropDuplicates(["id"])
+    context = batched_readings(narrow, ["sample_ts", TARGET, *extra])
     joined = context.join(preds, "id")
     return joined.select(
         "id",
@@ -130,7 +136,7 @@ def score_readings(raw: DataFrame, model: CompiledModel, extra: Sequence[str] =
 def scored(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), model_id: int | None = None) -> DataFrame:
     raw = raw_readings(spark, data_dir)
     model = compile_model(choose_model(models_table(spark, data_dir), model_id))
-    return score_readings(raw, model, extra)
+    return score_readings(raw, model, extra, raw_readings(spark, data_dir, channels=False))
 
 
 def estimation_error() -> Column:

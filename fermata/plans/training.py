@@ -148,7 +148,7 @@ def run_later_batches_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 membership of every batched reading."""
-    batched = batched_readings(raw_readings(spark, data_dir))
+    batched = batched_readings(raw_readings(spark, data_dir, channels=False))
     return batched.select("id", holdout_flag("id").alias("is_holdout"))
 
 

@@ -28,9 +28,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Scan raw readings with the declared schema (no inference)."""
-    return spark.read.schema(RAW_READINGS_SCHEMA).parquet(path)
+READING_SCHEMA = T.StructType([f for f in RAW_READINGS_SCHEMA.fields if f.name in READING_COLUMNS])
+
+
+def read_raw_readings(spark: SparkSession, path: str, channels: bool = True) -> DataFrame:
+    """Scan raw readings with the declared schema (no inference).
+
+    With ``channels=False`` the relation declares only the 23 reading columns: plans that never
+    touch spectra are analysed over 23 attributes instead of 1,624, and the scan reads the same
+    column chunks it would after pruning.
+    """
+    return spark.read.schema(RAW_READINGS_SCHEMA if channels else READING_SCHEMA).parquet(path)
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
