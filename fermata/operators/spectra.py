@@ -195,7 +195,7 @@ def pack_channels(
             packed = pa.ListArray.from_arrays(offsets, flat)
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [packed], names=[*keep, out])
 
-    in_schema = df.select(*keep).schema
+    in_schema = T.StructType([df.schema[k] for k in keep])
     schema = T.StructType([*in_schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
     return df.select(*keep, *names).mapInArrow(kernel, schema)
 
@@ -234,7 +234,7 @@ def spectrum_filter(
             cols = [b.column(k) for k in keep] + [matrix_list(y)]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, out])
 
-    in_schema = df.select(*keep).schema
+    in_schema = T.StructType([df.schema[k] for k in keep])
     schema = T.StructType([*in_schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
     return df.select(*keep, column).mapInArrow(kernel, schema)
 
@@ -263,7 +263,7 @@ def affine_scores(
             cols = [b.column(k) for k in keep] + [pa.array(y[:, i], pa.float64()) for i in range(len(outs))]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, *outs])
 
-    in_schema = df.select(*keep).schema
+    in_schema = T.StructType([df.schema[k] for k in keep])
     schema = T.StructType([*in_schema.fields, *[T.StructField(o, T.DoubleType()) for o in outs]])
     return df.select(*keep, *names).mapInArrow(kernel, schema)
 
@@ -299,7 +299,7 @@ def spectrum_flags(
 
     schema = T.StructType(
         [
-            df.select(key).schema.fields[0],
+            df.schema[key],
             T.StructField("null_channels", T.LongType()),
             T.StructField("any_nan", T.BooleanType()),
             T.StructField("any_saturated", T.BooleanType()),

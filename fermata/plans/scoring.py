@@ -255,7 +255,7 @@ def apply_model(
             y = np.asarray(predictor(list_matrix(b.column(column))), dtype=np.float64).reshape(-1)
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [pa.array(y)], names=[*keep, out])
 
-    schema = T.StructType([*df.select(*keep).schema.fields, T.StructField(out, T.DoubleType())])
+    schema = T.StructType([*[df.schema[k] for k in keep], T.StructField(out, T.DoubleType())])
     return df.select(*keep, column).mapInArrow(kernel, schema)
 
 

@@ -127,7 +127,7 @@ def scaled_features(
             z = (preprocess(list_matrix(b.column(column)), params) - mu) / sd
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [matrix_list(z)], names=[*keep, out])
 
-    schema = T.StructType([*df.select(*keep).schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
+    schema = T.StructType([*[df.schema[k] for k in keep], T.StructField(out, T.ArrayType(T.DoubleType()))])
     return df.select(*keep, column).mapInArrow(kernel, schema)
 
 
