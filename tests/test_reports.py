@@ -84,3 +84,19 @@ def test_spectrum_quality_counts_agree_with_quarantine(spark, data_dir):
     assert batched.count() == totals[0]
     assert batched.where(F.array_contains("reasons", "saturated")).count() == totals[1]
     assert batched.where(F.array_contains("reasons", "nan_channel")).count() == totals[2]
+
+
+def test_approx_channel_quantiles_rank_error(spark, duck, data_dir):
+    got = {r.wavenumber: r for r in Q.run_approx_channel_quantiles(spark, data_dir).collect()}
+    assert len(got) == 1601
+    for w in (2200, 2088, 1500, 689, 600):
+        vals = [
+            v for (v,) in duck.execute(
+                f"SELECT CAST(raman_{w} AS DOUBLE) FROM (SELECT DISTINCT id, raman_{w} FROM raw_readings) "
+                f"WHERE raman_{w} IS NOT NULL AND NOT isnan(raman_{w})"
+            ).fetchall()
+        ]
+        r = got[w]
+        assert r.n_values == len(vals)
+        for p, q in ((0.01, r.q01), (0.5, r.q50), (0.99, r.q99)):
+            assert _rank_ok(vals, q, p, len(vals))
