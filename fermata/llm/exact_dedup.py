@@ -104,6 +104,8 @@ def digest_state(arrivals: DataFrame, files_per_trigger: int = 1000) -> DataFram
     root = shared_scratch(spark, "digest-state")
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Preallocated log files would take megabytes for each of many small state stores.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     source = arrivals.inputFiles()
     if not source:
