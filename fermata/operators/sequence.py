@@ -27,14 +27,6 @@ def _block(order: str, block_size: int) -> Column:
     return F.expr(f"`{order}` div {int(block_size)}")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def dense_row_number(
     df: DataFrame, order: str, out: str = "row_no", block_size: int = DEFAULT_BLOCK
 ) -> DataFrame:

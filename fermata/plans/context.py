@@ -11,13 +11,11 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fermata.functions.columns import (
     conform_schema,
     fill_nulls,
     rename_columns,
-    utc_midnight,
 )
 from fermata.operators.batches import (
     assign_timestamps,
@@ -88,14 +86,6 @@ SAMPLE_SOURCE_COLUMNS = ("sample_ts", *SAMPLE_CONTEXT_RENAMES)
 RAMAN_SOURCE_COLUMNS = ("sample_ts", *RAMAN_CONTEXT_RENAMES, "fault_flag")
 
 
-def first_sample_day(batched: DataFrame):
-    """Scalar: the UTC midnight at or before the earliest sample time of any batched reading."""
-    return batched.agg(utc_midnight(F.min("sample_ts")).alias("d")).scalar()
-
-
-# Jobs over a data folder ---------------------------------------------------------------------
-
-
 def run_number_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start readings with their dense batch numbers."""
     readings = distinct_readings(raw_readings(spark, data_dir, channels=False), [*SEGMENT_COLUMNS, "sample_ts"])

@@ -88,9 +88,9 @@ class Progress:
 
 
 def read_progress(spark: SparkSession, sink: str) -> Progress:
-    """The sink's last committed ``now`` and its window start; empty when the sink is missing.
+    """The sink's last committed ``now`` and its window start; empty when no run has begun.
 
-    A sink whose runs found nothing to append holds only its progress log; it exists, empty.
+    A sink has a window start but no ``now`` while its first run is not yet committed.
     """
     log = scan_if_exists(spark, f"{sink}/_progress", PROGRESS_SCHEMA)
     if log is None:
@@ -101,19 +101,16 @@ def read_progress(spark: SparkSession, sink: str) -> Progress:
 
 def due_readings(batched: DataFrame, window_start_us: int, now_us: int) -> DataFrame:
     """Batched readings sampled in (window_start, now] and landed by now."""
-    ts = F.unix_micros("sample_ts")
-    return batched.where(
-        (ts > F.lit(window_start_us)) & (ts <= F.lit(now_us)) & (F.unix_micros("landed_at") <= F.lit(now_us))
-    )
+    start, now = F.timestamp_micros(F.lit(window_start_us)), F.timestamp_micros(F.lit(now_us))
+    return batched.where((F.col("sample_ts") > start) & (F.col("sample_ts") <= now) & (F.col("landed_at") <= now))
 
 
 def new_since(due: DataFrame, committed_us: int | None) -> DataFrame:
     """Due readings that were not yet due at the last committed run."""
     if committed_us is None:
         return due
-    return due.where(
-        (F.unix_micros("sample_ts") > F.lit(committed_us)) | (F.unix_micros("landed_at") > F.lit(committed_us))
-    )
+    committed = F.timestamp_micros(F.lit(committed_us))
+    return due.where((F.col("sample_ts") > committed) | (F.col("landed_at") > committed))
 
 
 @dataclass(frozen=True)
@@ -125,6 +122,22 @@ class Sink:
     build: Callable[[DataFrame], DataFrame]
 
 
+def write_progress(spark: SparkSession, sink: str, *record) -> None:
+    spark.createDataFrame([record], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{sink}/_progress")
+
+
+def open_window(spark: SparkSession, sink: str, window_start_us: int, full: bool) -> Progress:
+    """Record where a sink's first run starts, before any row is written; later runs keep that start.
+
+    If the first run stops half-way, the next one covers its window as well.
+    """
+    progress = read_progress(spark, sink)
+    if progress.window_start_us is None:
+        write_progress(spark, sink, None, window_start_us, 0, full)
+        progress = Progress(None, window_start_us)
+    return progress
+
+
 def load_sink(
     spark: SparkSession,
     batched: DataFrame,
@@ -135,14 +148,13 @@ def load_sink(
 ) -> DataFrame:
     """Append to one sink what became due since its own last committed run; return the increment."""
     now_us = micros(now)
-    progress = read_progress(spark, sink.path)
-    if progress.window_start_us is None or full:
-        window_start = now_us - lookback_us
-        if progress.window_start_us is not None:
-            window_start = min(window_start, progress.window_start_us)
-        candidates = due_readings(batched, now_us - lookback_us, now_us)
+    progress = open_window(spark, sink.path, now_us - lookback_us, full)
+    window_start = progress.window_start_us
+    if full:
+        # A backfill also repairs what an outage longer than its lookback left out.
+        window_start = min(window_start, now_us - lookback_us)
+        candidates = due_readings(batched, window_start, now_us)
     else:
-        window_start = progress.window_start_us
         candidates = new_since(due_readings(batched, window_start, now_us), progress.now_us)
     rows = with_sample_date(sink.build(candidates))
     existing = scan_if_exists(spark, sink.path, with_date_field(sink.schema))
@@ -155,8 +167,7 @@ def load_sink(
     count = staged.count()
     if count:
         staged.write.mode("append").partitionBy("sample_date").parquet(sink.path)
-    record = spark.createDataFrame([(now_us, window_start, count, full)], PROGRESS_SCHEMA)
-    record.write.mode("append").parquet(f"{sink.path}/_progress")
+    write_progress(spark, sink.path, now_us, window_start, count, full)
     return staged.drop("sample_date")
 
 
@@ -187,6 +198,8 @@ def load_context_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """One load run: both context tables, each from its own resume point."""
     sample, raman = context_sinks(root)
+    for sink in (sample, raman):
+        open_window(spark, sink.path, micros(now) - lookback_us, full)
     return (
         load_sink(spark, batched, sample, now, lookback_us, full),
         load_sink(spark, batched, raman, now, lookback_us, full),

@@ -6,8 +6,6 @@ object file, so any engine can read them and arrays and doubles round-trip bit f
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +14,7 @@ from fermata.plans.context import raw_readings
 from fermata.plans.scoring import choose_model, compile_model, models_table, score_readings
 from fermata.schema import MODEL_SCHEMA, PREDICTION_SCHEMA, READING_COLUMNS, RAW_READINGS_SCHEMA
 from fermata.sources.readings import land_raw_readings, read_models, table_path
-from fermata.sources.tables import shared_scratch
+from fermata.sources.tables import read_version, shared_scratch, write_version
 
 VERSIONED_PREDICTIONS = T.StructType([*PREDICTION_SCHEMA.fields, T.StructField("model_id", T.LongType())])
 
@@ -31,68 +29,14 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return read_models(spark, path)
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The folder of the table's current version, from its pointer file (None when absent)."""
-    jvm = spark.sparkContext._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{table}/_CURRENT")
-    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table}/{name.strip()}" if name else None
-
-
-def publish_version(spark: SparkSession, table: str, version: str) -> None:
-    """Point the table at a fully written version folder with one file rename.
-
-    The pointer is written to a temporary name and renamed over the old one, so readers see
-    the old or the new version, never a mix.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table}/_CURRENT.{uuid.uuid4().hex}")
-    fs = tmp.getFileSystem(conf)
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    target = jvm.org.apache.hadoop.fs.Path(f"{table}/_CURRENT")
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def read_versioned(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    current = current_version(spark, table)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(current)
-
-
 def upsert_predictions(spark: SparkSession, table: str, fresh: DataFrame) -> DataFrame:
-    """Merge fresh predictions into the prediction table by id and publish the result.
+    """Replace the prediction table's rows by ``fresh`` and return the table.
 
-    ``fresh`` holds one row per batched reading. Existing rows for those ids are replaced,
-    missing ids inserted, duplicates collapsed, and rows for ids that are no longer batched
-    readings dropped; the merged table is written as a new version and then published.
+    ``fresh`` holds one row per batched reading, so it updates the ids that the table has, inserts those
+    that it lacks and leaves out ids that are no batched readings any more.
     """
-    old = read_versioned(spark, table, VERSIONED_PREDICTIONS)
-    kept_old = old.join(fresh.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    merged = (
-        fresh.alias("n")
-        .join(kept_old.alias("o"), "id", "left")
-        .select("id", *[F.col(f"n.{c}").alias(c) for c in VERSIONED_PREDICTIONS.fieldNames() if c != "id"])
-    )
-    version = f"v-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{table}/{version}")
-    publish_version(spark, table, version)
-    return read_versioned(spark, table, VERSIONED_PREDICTIONS)
+    write_version(spark, fresh.select(*VERSIONED_PREDICTIONS.fieldNames()), table)
+    return read_version(spark, table, VERSIONED_PREDICTIONS)
 
 
 def fresh_predictions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from fermata.plans.context import (
     raw_readings,
     segment_batches,
 )
-from fermata.schema import ALL_CHANNELS, RAW_READINGS_SCHEMA
+from fermata.schema import ALL_CHANNELS
 
 SATURATION = 65535.0
 HOUR_MICROS = 3_600_000_000

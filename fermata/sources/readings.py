@@ -67,20 +67,6 @@ def collapse_copies(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def collapse_wide_copies(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key for wide rows, without shuffling the rows that are not repeated.
-
-    The repeated keys are found on the key column alone (a narrow aggregate). Rows whose key
-    occurs once pass through in place; only the repeated rows are shuffled and collapsed.
-    The repeated-key set is joined without a hint, so adaptive execution broadcasts it when
-    its measured size is small and falls back to a shuffle join when it is not.
-    """
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    single = df.join(repeated, key, "left_anti")
-    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(copies)
-
-
 def channel_columns(wavenumbers: Sequence[int] = ALL_CHANNELS) -> list[str]:
     return [channel_column(w) for w in wavenumbers]
 

@@ -45,21 +45,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in statuses)
 
 
-def table_scan(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    where: Column | None = None,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Read a table under an optional predicate (pushed to the scan by Catalyst)."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(path)
-    return df if where is None else df.where(where)
-
-
 def scan_if_exists(
     spark: SparkSession, path: str, schema: T.StructType
 ) -> DataFrame | None:
@@ -74,11 +59,6 @@ def scan_if_exists(
         raise
 
 
-def table_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append rows, creating the table when it is absent."""
-    df.write.format(fmt).mode("append").save(path)
-
-
 def with_sample_date(df: DataFrame, ts: str = "sample_ts", out: str = "sample_date") -> DataFrame:
     return df.withColumn(out, utc_date(ts))
 
@@ -128,3 +108,32 @@ def date_range_predicate(
     if hi is not None:
         cond = cond & (F.col(ts) <= hi) & (F.col(partition) <= utc_date(hi))
     return cond
+
+
+def version_numbers(spark: SparkSession, table: str) -> list[int]:
+    """The complete versions of a versioned table, oldest first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("v")]
+    return sorted(int(p.getName()[1:]) for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def write_version(spark: SparkSession, df: DataFrame, table: str, number: int | None = None) -> None:
+    """Write ``df`` as a version of a table: the next one, or ``number``, which a repeated run overwrites.
+
+    A version counts once Spark has committed it, which creates one file. Readers therefore see the
+    old or the new version, never a mix and never nothing.
+    """
+    number = max(version_numbers(spark, table), default=0) + 1 if number is None else number
+    df.write.mode("overwrite").parquet(f"{table}/v{number:012d}")
+
+
+def read_version(spark: SparkSession, table: str, schema: str | T.StructType) -> DataFrame:
+    """The newest complete version; no rows when there is none."""
+    versions = version_numbers(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/v{versions[-1]:012d}")

@@ -8,7 +8,9 @@ from conftest import assert_frames_match
 from fermata.plans import incremental as I
 from fermata.plans import scoring as S
 from fermata.plans.context import SAMPLE_CONTEXT_SQL
+from fermata.sources.tables import read_version, write_version
 from fermata.streaming import jobs as J
+from fermata.streaming import pipeline as P
 
 
 def due_sql(first_days: float, now_days: float, lookback: str) -> str:
@@ -89,3 +91,58 @@ def test_stream_dedupe_emits_each_id_once(spark, data_dir):
     raw_ids = S.raw_readings(spark, data_dir).select("id").distinct().count()
     assert got.count() == raw_ids == got.select("id").distinct().count()
     assert got.where(F.col("landed_at").isNull()).count() == 0
+
+
+def test_first_run_that_stops_half_way_keeps_its_window(spark, data_dir, tmp_path):
+    batched, day = I.load_batched(spark, data_dir), I.MICROS_PER_DAY
+    first = I.day_zero_us(batched) + day
+    want = I.due_readings(batched, first - day, first + day).count()
+    for name, written in (("between", True), ("during", False)):
+        root = str(tmp_path / name)
+        sample, raman = I.context_sinks(root)
+        for sink in (sample, raman):
+            I.open_window(spark, sink.path, first - day, False)
+        if written:
+            I.load_sink(spark, batched, sample, I.from_micros(first), day)
+        else:
+            half = I.with_sample_date(sample.build(I.due_readings(batched, first - day, first))).where("id % 2 = 0")
+            half.write.mode("append").partitionBy("sample_date").parquet(sample.path)
+        I.load_context_tables(spark, batched, root, I.from_micros(first + day))
+        for sink in (sample, raman):
+            ids = I.read_sink(spark, sink).select("id")
+            assert ids.count() == ids.distinct().count() == want > 0
+
+
+def test_backfill_covers_an_outage_longer_than_its_lookback(spark, data_dir, tmp_path):
+    batched, day, root = I.load_batched(spark, data_dir), I.MICROS_PER_DAY, str(tmp_path / "warehouse")
+    first = I.day_zero_us(batched) + day
+    I.load_context_tables(spark, batched, root, I.from_micros(first))
+    I.load_context_tables(spark, batched, root, I.from_micros(first + 5 * day), I.BACKFILL_LOOKBACK, full=True)
+    ids = I.read_sink(spark, I.context_sinks(root)[0]).select("id")
+    want = I.due_readings(batched, first - I.LOAD_LOOKBACK, first + 5 * day)
+    assert ids.count() == ids.distinct().count() == want.count()
+
+
+def test_dedupe_keeps_readings_that_arrive_in_the_wrong_order(spark, data_dir, tmp_path):
+    raw = S.raw_readings(spark, data_dir)
+    cuts = raw.selectExpr("percentile(unix_micros(landed_at), array(0.33, 0.66))").first()[0]
+    landed = F.unix_micros("landed_at")
+    parts = [landed > cuts[1], (landed > cuts[0]) & (landed <= cuts[1]), landed <= cuts[0], landed > cuts[1]]
+    source = str(tmp_path / "raw")
+    for n, part in enumerate(parts):  # the newest file first, and once more at the end
+        raw.where(part).coalesce(1).write.mode("append").parquet(source)
+        P.start_dedupe(P.raw_zone_stream(spark, source), str(tmp_path / "out")).awaitTermination()
+    got = P.read_deduplicated(spark, str(tmp_path / "out"))
+    assert got.count() == got.select("id").distinct().count() == raw.select("id").distinct().count()
+
+
+def test_readers_see_a_whole_version_while_the_next_is_written(spark, tmp_path):
+    table = str(tmp_path / "versions")
+    assert read_version(spark, table, "id long").count() == 0
+    write_version(spark, spark.range(5), table)
+    reader = read_version(spark, table, "id long")
+    spark.range(9).write.parquet(f"{table}/v000000000002")
+    (tmp_path / "versions" / "v000000000002" / "_SUCCESS").unlink()  # as if the write had stopped
+    assert read_version(spark, table, "id long").count() == 5
+    write_version(spark, spark.range(7), table)
+    assert read_version(spark, table, "id long").count() == 7 and reader.count() == 5
