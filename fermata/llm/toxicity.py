@@ -88,7 +88,7 @@ class WordKinds(dict):
         self.lexicon = lexicon
 
     def __missing__(self, raw: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[raw] = kind = word_kind(raw, self.lexicon)
         return kind
