@@ -16,13 +16,14 @@ least-squares solution within ``span{s, Ss, ..., S^(k-1)s}``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fermata.operators.spectra import (
@@ -129,6 +130,16 @@ def _merge_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+MERGE_PARTS = 128
+
+
+def merge_in_levels(partial: DataFrame, keys: list[str], merge: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Merge the tasks' partial results by ``keys``, first within ``MERGE_PARTS`` sets of tasks, then across these."""
+    parts = partial.withColumn("_part", F.spark_partition_id() % MERGE_PARTS)
+    merged = parts.groupBy(*keys, "_part").applyInPandas(merge, partial.schema)
+    return merged.groupBy(*keys).applyInPandas(merge, partial.schema)
+
+
 def cross_product_stats(
     df: DataFrame,
     column: str,
@@ -161,7 +172,7 @@ def cross_product_stats(
             yield _rows_of(key, st)
 
     partial = df.select(group, label, column).mapInArrow(kernel, _STATS_SCHEMA)
-    return partial.groupBy("grp", "blk").applyInPandas(_merge_rows, _STATS_SCHEMA)
+    return merge_in_levels(partial, ["grp", "blk"], _merge_rows)
 
 
 def collect_stats(stats: DataFrame) -> dict[int, GroupStats]:
@@ -320,7 +331,7 @@ def feature_moment_stats(
             )
 
     partial = df.select(group, column).mapInArrow(kernel, _MOMENT_SCHEMA)
-    return partial.groupBy("grp").applyInPandas(_merge_moments, _MOMENT_SCHEMA)
+    return merge_in_levels(partial, ["grp"], _merge_moments)
 
 
 @dataclass

@@ -21,12 +21,14 @@ from pyspark.sql import types as T
 
 from fermata.functions.columns import error_metrics, zero_if_missing
 from fermata.operators.spectra import (
+    DEFAULT_PREPROCESSING,
     Preprocessing,
     affine_scores,
     list_matrix,
     pack_channels,
     preprocess,
     preprocessing_matrix,
+    spectrum_filter,
 )
 from fermata.plans.context import (
     RAMAN_SOURCE_COLUMNS,
@@ -36,8 +38,8 @@ from fermata.plans.context import (
     raw_readings,
     sample_context,
 )
-from fermata.plans.spectra import only_batched
-from fermata.schema import PREDICTION_SCHEMA
+from fermata.plans.spectra import batched_spectra
+from fermata.schema import MODEL_CHANNELS, PREDICTION_SCHEMA
 from fermata.sources.readings import read_models, table_path
 from fermata.sources.tables import shared_scratch
 
@@ -119,7 +121,7 @@ def score_readings(
     ``narrow`` may be the same readings declared without channel columns, for the batch labels.
     """
     narrow = raw if narrow is None else narrow
-    preds = only_batched(raw_predictions(raw, [model], ["_pred"]), narrow).drop("vessel").dropDuplicates(["id"])
+    preds = raw_predictions(raw, [model], ["_pred"]).select("id", "_pred").dropDuplicates(["id"])
     context = batched_readings(narrow, ["sample_ts", TARGET, *extra])
     joined = context.join(preds, "id")
     return joined.select(
@@ -176,9 +178,8 @@ def residual_outliers(scores: DataFrame, factor: float = 3.0) -> DataFrame:
 
 
 def drift_scores(raw: DataFrame, model: CompiledModel) -> DataFrame:
-    """Per batched reading: mean squared z-score of the model's scaled features."""
-    packed = pack_channels(raw, model.wavenumbers, ("id", "vessel"), "x", zero_missing=True)
-    packed = only_batched(packed, raw).dropDuplicates(["id"])
+    """Per reading: mean squared z-score of the model's scaled features."""
+    packed = pack_channels(raw, model.wavenumbers, ("id",), "x", zero_missing=True)
     m = len(model.wavenumbers)
 
     def kernel(batches):
@@ -188,7 +189,7 @@ def drift_scores(raw: DataFrame, model: CompiledModel) -> DataFrame:
             z = (preprocess(list_matrix(b.column("x")), model.params) - model.mean) / model.scale
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array((z * z).sum(axis=1) / m)], names=["id", "d"])
 
-    return packed.select("id", "x").mapInArrow(kernel, "id long, d double")
+    return packed.mapInArrow(kernel, "id long, d double").dropDuplicates(["id"])
 
 
 def concentration_distribution(scores: DataFrame, width: float = 1.0) -> DataFrame:
@@ -259,6 +260,17 @@ def apply_model(
     return df.select(*keep, column).mapInArrow(kernel, schema)
 
 
+def predict_readings(
+    raw: DataFrame,
+    predictor: Callable[[np.ndarray], np.ndarray],
+    wavenumbers: Sequence[int] = MODEL_CHANNELS,
+    params: Preprocessing = DEFAULT_PREPROCESSING,
+) -> DataFrame:
+    """``id, prediction`` of every batched reading by the caller's predictor on preprocessed spectra."""
+    features = spectrum_filter(batched_spectra(raw, wavenumbers), "spectrum", "preprocess", out="features", params=params)
+    return apply_model(features, predictor)
+
+
 class LinearPredictor:
     """A batch predictor over preprocessed features: ``intercept + ((f - mean) / std) . coef``."""
 
@@ -357,7 +369,7 @@ def run_model_comparison(spark: SparkSession, data_dir: str, target: str = TARGE
     rows = [r.asDict() for r in registry.collect()]
     models = [compile_model(r) for r in rows]
     outs = [f"_p{i}" for i in range(len(models))]
-    preds = only_batched(raw_predictions(raw, models, outs), raw).drop("vessel").dropDuplicates(["id"])
+    preds = raw_predictions(raw, models, outs).drop("vessel").dropDuplicates(["id"])
     measured = batched_readings(raw, [TARGET]).select(
         "id", zero_if_missing(TARGET, T.DoubleType()).alias("_y")
     )
@@ -393,19 +405,13 @@ def run_results_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_view(spark, s, sample, raman)
 
 
-def run_apply_external_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preprocessed spectra of batched readings scored by a batch predictor object.
-
-    The predictor here wraps the default registered model; any object with ``predict(matrix)``
-    can take its place.
-    """
-    from fermata.plans.spectra import batched_spectra
-    from fermata.operators.spectra import spectrum_filter
-
-    row = choose_model(models_table(spark, data_dir))
+def run_apply_external_predictor(
+    spark: SparkSession, data_dir: str, predictor: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
+    """Every batched reading scored by ``predictor``; without one, by the default registered model."""
     raw = raw_readings(spark, data_dir)
-    wavenumbers = [int(c) for c in row["channels"]]
-    rows = batched_spectra(raw, wavenumbers)
-    params = Preprocessing(row["baseline"], row["smooth_window"], row["smooth_order"], row["deriv_window"], row["deriv_gap"])
-    features = spectrum_filter(rows, "spectrum", "preprocess", out="features", params=params)
-    return apply_model(features, LinearPredictor(row).predict, "features", ["id"], "prediction")
+    if predictor is not None:
+        return predict_readings(raw, predictor)
+    row = choose_model(models_table(spark, data_dir))
+    model = compile_model(row)
+    return predict_readings(raw, LinearPredictor(row).predict, model.wavenumbers, model.params)

@@ -1,16 +1,17 @@
 """Spectra of readings: packed once, then handled as one array column.
 
 The first operator on the wide raw rows is always an Arrow kernel that packs the wanted channel
-columns into one ``array<double>`` (or reduces them to scores); joins, filters and the collapse
-of repeated landings then see rows of a few fields. Which readings are batched follows from a
-table with one row per vessel: a reading is batched exactly when its id is at or after its
-vessel's first batch start. Training membership (the first 30 batches) comes from the id bounds
-of those batches, a table of at most 30 rows.
+columns into one ``array<double>`` (or reduces them to scores); joins and filters then see rows of a
+few fields. Copies from repeated landings are removed by their place in the raw table. Which readings
+are batched follows from a table with one row per vessel: a reading is batched exactly when its id is
+at or after its vessel's first batch start. Training reads only the id ranges of the first batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from fermata.operators.spectra import (
 )
 from fermata.plans.context import SEGMENT_COLUMNS, distinct_readings, raw_readings
 from fermata.schema import ALL_CHANNELS, MODEL_CHANNELS
+from fermata.sources.readings import PLACE, drop_copies, with_places
+from fermata.sources.tables import written
 
 
 def vessel_first_starts(narrow: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def vessel_first_starts(narrow: DataFrame) -> DataFrame:
 
 def only_batched(packed: DataFrame, raw: DataFrame) -> DataFrame:
     """Keep rows of batched readings (id at or after the vessel's first start)."""
-    first = vessel_first_starts(distinct_readings(raw, SEGMENT_COLUMNS))
+    first = written(vessel_first_starts(raw.select(*SEGMENT_COLUMNS)), "first-starts")
     return packed.join(first, "vessel").where(F.col("id") >= F.col("_first_start")).drop("_first_start")
 
 
@@ -52,11 +55,12 @@ def batched_spectra(
 ) -> DataFrame:
     """One row per batched reading: id, vessel, ``extra`` and the packed channels (missing as 0)."""
     keep = list(dict.fromkeys(["id", "vessel", *extra]))
-    packed = pack_channels(raw, wavenumbers, keep, out, zero_missing=True)
-    return only_batched(packed, raw).dropDuplicates(["id"])
+    packed = pack_channels(with_places(raw), wavenumbers, [*keep, *PLACE], out, zero_missing=True)
+    return drop_copies(only_batched(packed, raw), raw)
 
 
-TRAIN, HOLDOUT, LATER = 0, 1, 2
+TRAINING_BATCHES = 30
+TRAIN, HOLDOUT = 0, 1
 
 
 def holdout_flag(key: str = "id", seed: int = 1, share: float = 0.2) -> Column:
@@ -73,36 +77,26 @@ def modelling_rows(
     raw: DataFrame,
     wavenumbers: Sequence[int] = MODEL_CHANNELS,
     label: str = "penicillin_g_l",
-    training_batches: int = 30,
+    training_batches: int = TRAINING_BATCHES,
     seed: int = 1,
     share: float = 0.2,
 ) -> DataFrame:
-    """Batched readings with ``grp`` (0 training, 1 held out, 2 later batch), label and spectrum.
+    """Readings of the first batches: ``id, batch_number, grp`` (0 training, 1 held out), label and spectrum.
 
-    Membership in the first ``training_batches`` batches comes from their id bounds, a table of
-    at most ``training_batches`` rows, broadcast by construction.
+    The batches' id ranges, at most ``training_batches`` of them, become a filter on the raw scan.
     """
-    narrow = distinct_readings(raw, SEGMENT_COLUMNS)
-    window = (
-        batch_bounds(narrow)
-        .where(F.col("batch_number") <= training_batches)
-        .select(
-            F.col("vessel").alias("_v"),
-            F.col("start_id").alias("_lo"),
-            F.col("end_id").alias("_hi"),
-            "batch_number",
-        )
+    bounds = batch_bounds(distinct_readings(raw, SEGMENT_COLUMNS)).where(F.col("batch_number") <= training_batches)
+    within = [
+        ((F.col("vessel") == b.vessel) & (F.col("id") >= b.start_id) & (F.col("id") < b.end_id), b.batch_number)
+        for b in bounds.collect()
+    ]
+    window = raw.where(reduce(or_, [inside for inside, _ in within], F.lit(False)))
+    packed = pack_channels(
+        with_places(window), wavenumbers, ["id", "vessel", label, *PLACE], "spectrum", zero_missing=True
     )
-    rows = batched_spectra(raw, wavenumbers, [label])
-    cond = (rows["vessel"] == window["_v"]) & (rows["id"] >= window["_lo"]) & (rows["id"] < window["_hi"])
-    tagged = rows.join(F.broadcast(window), cond, "left")
-    grp = (
-        F.when(F.col("batch_number").isNull(), F.lit(LATER))
-        .when(holdout_flag("id", seed, share), F.lit(HOLDOUT))
-        .otherwise(F.lit(TRAIN))
-        .cast("int")
-    )
-    return tagged.withColumn("grp", grp).drop("_v", "_lo", "_hi")
+    number = F.coalesce(F.lit(None), *[F.when(inside, F.lit(n)) for inside, n in within]).cast("long")
+    grp = F.when(holdout_flag("id", seed, share), F.lit(HOLDOUT)).otherwise(F.lit(TRAIN)).cast("int")
+    return drop_copies(packed, window).select("id", number.alias("batch_number"), grp.alias("grp"), label, "spectrum")
 
 
 def scaled_features(
@@ -134,24 +128,27 @@ def scaled_features(
 # Jobs over a data folder ---------------------------------------------------------------------
 
 
+def _packed_once(raw: DataFrame, wavenumbers: Sequence[int]) -> DataFrame:
+    return drop_copies(pack_channels(with_places(raw), wavenumbers, ["id", *PLACE], "spectrum"), raw)
+
+
 def run_pack_spectrum(
     spark: SparkSession, data_dir: str, wavenumbers: Sequence[int] = MODEL_CHANNELS
 ) -> DataFrame:
     """Named channel columns gathered into one ordered array, one row per distinct id."""
-    packed = pack_channels(raw_readings(spark, data_dir), wavenumbers, ["id"], "spectrum")
-    return packed.dropDuplicates(["id"])
+    return _packed_once(raw_readings(spark, data_dir), wavenumbers)
 
 
 def run_range_cut(spark: SparkSession, data_dir: str, start: int = 112, end: int = 1512) -> DataFrame:
     """Positions ``start <= p < end`` of the full 1,601-channel spectrum, one row per distinct id."""
     kept = ALL_CHANNELS[max(start, 0) : max(end, start)]
-    packed = pack_channels(raw_readings(spark, data_dir), kept, ["id"], "spectrum")
-    return packed.dropDuplicates(["id"])
+    return _packed_once(raw_readings(spark, data_dir), kept)
 
 
 def _filter_job(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    packed = pack_channels(raw_readings(spark, data_dir), MODEL_CHANNELS, ["id"], "x", zero_missing=True)
-    return spectrum_filter(packed, "x", stage, out="values").dropDuplicates(["id"])
+    raw = raw_readings(spark, data_dir)
+    packed = pack_channels(with_places(raw), MODEL_CHANNELS, ["id", *PLACE], "x", zero_missing=True)
+    return spectrum_filter(drop_copies(packed, raw), "x", stage, out="values")
 
 
 def run_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Training the concentration soft sensor on the first 30 batches.
 
-One distributed pass (:func:`fermata.operators.pls.cross_product_stats`) yields the training,
-held-out and later-batch statistics; the PLS fit for every component count, the held-out error
-of each, and the error on later batches all follow from them on the driver, without scoring
-the rows again.
+One distributed pass (:func:`fermata.operators.pls.cross_product_stats`) yields the training and
+held-out statistics; the PLS fit for every component count and the held-out error of each follow
+from them on the driver, without scoring the rows again. Later batches are scored by all candidates
+in one pass.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fermata.functions.columns import zero_if_missing
 from fermata.operators.pls import (
-    GroupStats,
     PlsSolution,
     collect_moments,
     collect_stats,
@@ -25,7 +26,8 @@ from fermata.operators.pls import (
     rmse_from_stats,
 )
 from fermata.plans.context import BATCHED_READINGS_SQL, batched_readings, raw_readings
-from fermata.plans.spectra import HOLDOUT, LATER, TRAIN, holdout_flag, modelling_rows, scaled_features
+from fermata.plans.scoring import compile_model, raw_predictions
+from fermata.plans.spectra import HOLDOUT, TRAIN, TRAINING_BATCHES, holdout_flag, modelling_rows, scaled_features
 from fermata.schema import MODEL_CHANNELS, MODEL_SCHEMA
 from fermata.sources.tables import shared_scratch
 
@@ -39,7 +41,6 @@ class Training:
     rmse: list[float | None]
     selected: int
     holdout_rows: int
-    later: GroupStats | None
 
 
 def select_components(rmse: list[float | None]) -> int:
@@ -51,24 +52,23 @@ def select_components(rmse: list[float | None]) -> int:
     return best_k
 
 
-def train(raw: DataFrame, components: int = CANDIDATE_COMPONENTS, include_later: bool = False) -> Training:
+def train(
+    raw: DataFrame, components: int = CANDIDATE_COMPONENTS, training_batches: int = TRAINING_BATCHES
+) -> Training:
     """Fit PLS for 1..components on the training split and score each on the held-out rows."""
-    rows = modelling_rows(raw)
-    if not include_later:
-        rows = rows.where(F.col("grp") != LATER)
+    rows = modelling_rows(raw, training_batches=training_batches)
     stats = collect_stats(cross_product_stats(rows, "spectrum", LABEL, "grp"))
     if TRAIN not in stats:
         raise ValueError("no training rows: the input has no batched readings in the training window")
     model = fit_pls(stats[TRAIN], components)
     held = stats.get(HOLDOUT)
     rmse = [rmse_from_stats(model, b, held) for b in model.coefficients]
-    return Training(model, rmse, select_components(rmse), held.n if held else 0, stats.get(LATER))
+    return Training(model, rmse, select_components(rmse), held.n if held else 0)
 
 
-def model_row(spark: SparkSession, t: Training, name: str = "penicillin_pls", model_id: int = 1) -> DataFrame:
-    """The selected model as a one-row table in the registry's schema."""
-    k = t.selected
-    row = {
+def registry_row(t: Training, k: int, name: str = "penicillin_pls", model_id: int = 1) -> dict:
+    """The candidate with ``k`` components in the registry's schema."""
+    return {
         "model_id": model_id,
         "model_name": name,
         "version": 1,
@@ -89,7 +89,23 @@ def model_row(spark: SparkSession, t: Training, name: str = "penicillin_pls", mo
         "validation_rmse": t.rmse[k - 1],
         "notes": None,
     }
-    return spark.createDataFrame([row], MODEL_SCHEMA)
+
+
+def later_errors(raw: DataFrame, t: Training, training_batches: int = TRAINING_BATCHES) -> DataFrame:
+    """``n_components, readings, rmse`` of each candidate on the batches after the training window."""
+    models = [compile_model(registry_row(t, k)) for k in range(1, len(t.rmse) + 1)]
+    outs = [f"_p{m}" for m in range(len(models))]
+    preds = raw_predictions(raw, models, outs).drop("vessel").dropDuplicates(["id"])
+    later = batched_readings(raw, [LABEL]).where(F.col("batch_number") > training_batches).select(
+        "id", zero_if_missing(LABEL, T.DoubleType()).alias("_y")
+    )
+    errors = later.join(preds, "id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.array(*[F.sqrt(F.avg((F.col(o) - F.col("_y")) ** 2)) for o in outs]).alias("rmse"),
+    )
+    return errors.select("readings", F.posexplode("rmse").alias("k", "rmse")).select(
+        (F.col("k") + 1).alias("n_components"), "readings", "rmse"
+    )
 
 
 # Jobs over a data folder ---------------------------------------------------------------------
@@ -99,7 +115,7 @@ def run_train_soft_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, select and save the model as a one-row table; return the saved row."""
     t = train(raw_readings(spark, data_dir))
     path = shared_scratch(spark, "model")
-    model_row(spark, t).write.parquet(path)
+    spark.createDataFrame([registry_row(t, t.selected)], MODEL_SCHEMA).write.parquet(path)
     saved = spark.read.schema(MODEL_SCHEMA).parquet(path)
     return saved.select(
         "channels",
@@ -137,13 +153,8 @@ def run_pls_component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_later_batches_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of each candidate model on the batches after the training window."""
-    t = train(raw_readings(spark, data_dir), include_later=True)
-    n = t.later.n if t.later is not None else 0
-    rows = [
-        (k, n, rmse_from_stats(t.model, b, t.later))
-        for k, b in enumerate(t.model.coefficients, start=1)
-    ]
-    return spark.createDataFrame(rows, "n_components int, readings bigint, rmse double")
+    raw = raw_readings(spark, data_dir)
+    return later_errors(raw, train(raw))
 
 
 def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +165,7 @@ def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled training matrix of the first 30 batches with split labels."""
-    rows = modelling_rows(raw_readings(spark, data_dir)).where(F.col("grp") != LATER)
+    rows = modelling_rows(raw_readings(spark, data_dir))
     moments = collect_moments(feature_moment_stats(rows.where(F.col("grp") == TRAIN), "spectrum", "grp"))
     m = moments[TRAIN]
     labelled = rows.select(

@@ -7,20 +7,19 @@ Catalyst: a query that selects five columns reads five column chunks per row gro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fermata.operators.spectra import pack_channels
 from fermata.schema import (
     ALL_CHANNELS,
     MODEL_SCHEMA,
     RAW_READINGS_SCHEMA,
     READING_COLUMNS,
     SCHEDULER_RUNS_SCHEMA,
-    channel_column,
 )
+from fermata.sources.tables import written
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,11 +51,14 @@ def read_scheduler_runs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a wide comma-separated export with a header; infer types only if no schema is given."""
+    """Read a wide comma-separated export with a header; infer types only if no schema is given.
+
+    A header that differs from the schema is an error, so no column is read under another's name.
+    """
     reader = spark.read.option("header", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
 def collapse_copies(df: DataFrame, key: str = "id") -> DataFrame:
@@ -67,30 +69,43 @@ def collapse_copies(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def channel_columns(wavenumbers: Sequence[int] = ALL_CHANNELS) -> list[str]:
-    return [channel_column(w) for w in wavenumbers]
+PLACE = ("_file", "_row")
 
 
-def pack_spectrum(wavenumbers: Sequence[int] = ALL_CHANNELS) -> Column:
-    """Array of the named channel columns, in the listed order, cast from float to double.
+def with_places(table: DataFrame) -> DataFrame:
+    """The rows of a Parquet table with the file and row number where each is stored."""
+    return table.select(
+        "*", F.col("_metadata.file_path").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1])
+    )
+
 
-    Null channels stay null elements and NaN stays NaN; the result does not depend on the
-    physical column order of the table because columns are taken by name.
+def drop_copies(rows: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:
+    """One row per key of ``rows``, which carry their places in ``table``.
+
+    Meant for rows with spectra. Surplus copies are found on keys and places alone and then removed by
+    place, so while few readings landed twice no spectrum is shuffled.
     """
-    return F.array(*[F.col(channel_column(w)).cast("double") for w in wavenumbers])
+    places = with_places(table).select(key, *PLACE)
+    repeated = (
+        places.groupBy(F.col(key).alias("_key"))
+        .agg(F.min(F.struct(*PLACE)).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1")
+    )
+    surplus = places.join(repeated, F.col(key).eqNullSafe(F.col("_key"))).where(F.struct(*PLACE) != F.col("_first"))
+    return rows.join(written(surplus.select(*PLACE), "surplus-copies"), list(PLACE), "left_anti").drop(*PLACE)
 
 
 def land_raw_readings(readings: DataFrame, out_path: str, rows_per_file: int = 10_000) -> None:
-    """Write the raw zone: one row per reading, the spectrum packed into one array column.
+    """Write a Parquet export to a new raw zone: one row per reading, the spectrum packed into one array.
 
-    The channels are packed by an Arrow kernel first, so the collapse of repeated landings
-    shuffles rows of 24 fields rather than 1,624; files hold at most ``rows_per_file`` rows.
+    Files hold at most ``rows_per_file`` rows.
     """
-    from fermata.operators.spectra import pack_channels
+    packed = pack_channels(with_places(readings), ALL_CHANNELS, [*READING_COLUMNS, *PLACE], "spectrum")
+    drop_copies(packed, readings).write.option("maxRecordsPerFile", rows_per_file).parquet(out_path)
 
-    landed = pack_channels(readings, ALL_CHANNELS, READING_COLUMNS, "spectrum").dropDuplicates(["id"])
-    (
-        landed.write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .parquet(out_path)
-    )
+
+def land_csv(spark: SparkSession, csv_path: str, out_path: str, rows_per_file: int = 10_000) -> None:
+    """Write a comma-separated export to a new raw zone, as :func:`land_raw_readings` does."""
+    export = csv_scan(spark, csv_path, RAW_READINGS_SCHEMA)
+    packed = written(pack_channels(export, ALL_CHANNELS, READING_COLUMNS, "spectrum"), "landing")
+    drop_copies(with_places(packed), packed).write.option("maxRecordsPerFile", rows_per_file).parquet(out_path)

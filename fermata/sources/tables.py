@@ -34,6 +34,16 @@ def shared_scratch(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/fermata-{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back.
+
+    Spark then knows the table's real size and broadcasts it in a join only while it is small.
+    """
+    path = shared_scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table is present at ``path``. Only absence counts as missing."""
     jvm = spark.sparkContext._jvm

@@ -110,7 +110,7 @@ def test_selection_ties_to_fewer_components():
 
 
 def test_training_matches_numpy_on_the_same_rows(spark, data_dir):
-    rows = P.modelling_rows(P.raw_readings(spark, data_dir)).where(F.col("grp") != P.LATER)
+    rows = P.modelling_rows(P.raw_readings(spark, data_dir))
     pdf = rows.select("grp", "penicillin_g_l", "spectrum").toPandas()
     x = preprocess(np.stack(pdf["spectrum"].to_numpy()))
     y = np.nan_to_num(pdf["penicillin_g_l"].to_numpy(dtype=float))
