@@ -7,7 +7,7 @@ Catalyst: a query that selects five columns reads five column chunks per row gro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,11 +72,13 @@ def collapse_copies(df: DataFrame, key: str = "id") -> DataFrame:
 PLACE = ("_file", "_row")
 
 
+def _place_columns() -> list[Column]:
+    return [F.col("_metadata.file_path").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1])]
+
+
 def with_places(table: DataFrame) -> DataFrame:
     """The rows of a Parquet table with the file and row number where each is stored."""
-    return table.select(
-        "*", F.col("_metadata.file_path").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1])
-    )
+    return table.select("*", *_place_columns())
 
 
 def drop_copies(rows: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:
@@ -85,7 +87,7 @@ def drop_copies(rows: DataFrame, table: DataFrame, key: str = "id") -> DataFrame
     Meant for rows with spectra. Surplus copies are found on keys and places alone and then removed by
     place, so while few readings landed twice no spectrum is shuffled.
     """
-    places = with_places(table).select(key, *PLACE)
+    places = table.select(key, *_place_columns())
     repeated = (
         places.groupBy(F.col(key).alias("_key"))
         .agg(F.min(F.struct(*PLACE)).alias("_first"), F.count(F.lit(1)).alias("_n"))
