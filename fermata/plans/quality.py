@@ -22,7 +22,9 @@ from fermata.plans.context import (
     raw_readings,
     segment_batches,
 )
-from fermata.schema import ALL_CHANNELS
+from fermata.schema import ALL_CHANNELS, READING_COLUMNS
+from fermata.sources.readings import PLACE, drop_copies, with_places
+from fermata.sources.tables import shared_scratch, written
 
 SATURATION = 65535.0
 HOUR_MICROS = 3_600_000_000
@@ -142,12 +144,22 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     return joined.select("id", "vessel", reasons.alias("reasons"))
 
 
-def quarantine_invalid_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct readings into (quarantined ids with reasons, clean ids)."""
-    reasons = quarantine_reasons(raw)
-    bad = reasons.where(F.size("reasons") > 0)
-    clean = reasons.where(F.size("reasons") == 0).select("id")
-    return bad, clean
+def quarantine_invalid_readings(raw: DataFrame, folder: str) -> None:
+    """Store each reading whole in one of two zones of ``folder``: ``quarantined=true`` or ``=false``.
+
+    Quarantined readings carry the ``reasons`` why they are unfit; clean ones have an empty list. Only
+    the unfit ids are joined to the packed spectra, which are written in one pass.
+    """
+    unfit = written(quarantine_reasons(raw).where(F.size("reasons") > 0).select("id", "reasons"), "unfit")
+    packed = pack_channels(with_places(raw), ALL_CHANNELS, [*READING_COLUMNS, *PLACE], "spectrum")
+    (
+        drop_copies(packed, raw)
+        .join(unfit, "id", "left")
+        .withColumn("quarantined", F.col("reasons").isNotNull())
+        .withColumn("reasons", F.coalesce("reasons", F.array().cast("array<string>")))
+        .write.partitionBy("quarantined")
+        .parquet(folder)
+    )
 
 
 def spectrum_quality_report(raw: DataFrame) -> DataFrame:
@@ -260,14 +272,11 @@ def run_pending_readings(
 
 
 def run_quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write quarantined readings (with reasons) apart from the clean ids; return the quarantine."""
-    from fermata.sources.tables import shared_scratch
-
-    bad, clean = quarantine_invalid_readings(raw_readings(spark, data_dir))
-    root = shared_scratch(spark, "quarantine")
-    bad.write.parquet(f"{root}/quarantine")
-    clean.write.parquet(f"{root}/clean_ids")
-    return spark.read.parquet(f"{root}/quarantine")
+    """Split the raw zone into clean and quarantined readings; return the quarantine's ids and reasons."""
+    folder = shared_scratch(spark, "checked-readings")
+    quarantine_invalid_readings(raw_readings(spark, data_dir), folder)
+    checked = spark.read.schema("id long, vessel string, reasons array<string>, quarantined boolean").parquet(folder)
+    return checked.where("quarantined").drop("quarantined")
 
 
 def run_spectrum_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

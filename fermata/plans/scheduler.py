@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fermata.functions.columns import seconds_between, utc_date
-from fermata.operators.sequence import carry_last_marker, previous_in_sequence
+from fermata.operators.sequence import previous_in_sequence
 from fermata.plans.context import BATCHED_READINGS_SQL, batched_readings, raw_readings
 from fermata.sources.readings import read_scheduler_runs, table_path
 
 TICK_MICROS = 300_000_000
+HOUR_MICROS = 3_600_000_000
 KNOWN_STATES = ("success", "failed", "skipped", "running")
 
 
@@ -54,38 +55,33 @@ def schedule_gaps(
     )
 
 
-def reading_to_load_run(
-    batched: DataFrame, runs: DataFrame, block_micros: int = 60_000_000
-) -> DataFrame:
+def reading_to_load_run(batched: DataFrame, runs: DataFrame, block_micros: int = HOUR_MICROS) -> DataFrame:
     """For each reading, the first successful load at or after both its sample and landing time.
 
-    Readings and load ticks form one time-ordered sequence; scanning it backwards, a reading
-    takes the last tick seen (a segmented scan over time blocks, never a cross join). Ties in
-    tick time go to the smallest run id.
+    A load takes what became due since the load before it. Readings join these intervals by time
+    block, so a bulk landing meets a few intervals and is never sorted or held in one task. The first
+    load takes everything due before it. Ties in load time go to the smallest run id.
     """
     ticks = (
         runs.where(F.col("job").isin("load", "backfill") & (F.col("state") == "success"))
-        .groupBy("logical_ts")
+        .groupBy(F.unix_micros("logical_ts").alias("t"))
         .agg(F.min("run_id").alias("run_id"))
     )
-    # Sort key: twice the microseconds, +1 for ticks, negated so that an ascending scan meets
-    # a tick before the readings due at or before its time.
-    due = F.greatest("sample_ts", "landed_at")
-    reading_rows = batched.select(
-        "id", "sample_ts", (-(F.unix_micros(due) * 2)).alias("_k"), F.lit(None).cast("long").alias("_tick")
-    )
-    tick_rows = ticks.select(
-        F.lit(None).cast("long").alias("id"),
-        F.lit(None).cast("timestamp").alias("sample_ts"),
-        (-(F.unix_micros("logical_ts") * 2 + 1)).alias("_k"),
-        F.col("run_id").alias("_tick"),
+    block = lambda micros: F.expr(f"{micros} div {block_micros}")
+    intervals = previous_in_sequence(ticks, [], "t", [], block_size=86_400_000_000).select(
+        "run_id", "t", "prev_t",
+        F.explode(F.sequence(F.coalesce(block("prev_t"), block("t")), block("t"))).alias("block"),
     )
-    seq = reading_rows.unionByName(tick_rows)
-    scanned = carry_last_marker(seq, [], "_k", "_tick", "run_id", block_size=2 * block_micros)
-    matched = scanned.where(F.col("id").isNotNull()).join(
-        ticks.select("run_id", "logical_ts"), "run_id", "left"
+    first_block = ticks.agg(F.min(block("t"))).scalar()
+    due = batched.select("id", "sample_ts", F.unix_micros(F.greatest("sample_ts", "landed_at")).alias("due"))
+    taken = due.withColumn("block", F.greatest(block("due"), first_block)).join(
+        intervals.withColumnRenamed("block", "_block"),
+        (F.col("block") == F.col("_block"))
+        & (F.col("due") <= F.col("t"))
+        & (F.col("prev_t").isNull() | (F.col("due") > F.col("prev_t"))),
+        "left",
     )
-    return matched.select(
+    return taken.withColumn("logical_ts", F.timestamp_micros("t")).select(
         "id",
         "run_id",
         "logical_ts",

@@ -76,6 +76,34 @@ def test_quarantine_reasons_sorted_and_exclusive(spark, data_dir):
         assert set(r.reasons) <= set(Q.REASONS)
 
 
+def test_quarantine_and_clean_zone_hold_every_reading_whole(spark, data_dir, tmp_path):
+    raw, folder = Q.raw_readings(spark, data_dir), str(tmp_path / "checked")
+    Q.quarantine_invalid_readings(raw, folder)
+    stored = spark.read.parquet(folder)
+    assert stored.count() == stored.select("id").distinct().count() == raw.select("id").distinct().count()
+    assert stored.where("quarantined <> (size(reasons) > 0) or size(spectrum) <> 1601").count() == 0
+    reasons = {r.id: r.reasons for r in Q.quarantine_reasons(raw).collect()}
+    assert {r.id: r.reasons for r in stored.select("id", "reasons").collect()} == reasons
+
+
+def test_load_of_a_reading_at_the_edges_of_intervals(spark):
+    """Made-up hours: loads at 10, 11 (twice) and, after an outage, 20; a failed one at 12."""
+    at = "timestamp_seconds(3600 * {})".format
+    runs = spark.createDataFrame(
+        [(5, 10.0, "success"), (8, 11.0, "success"), (7, 11.0, "success"), (9, 12.0, "failed"), (10, 20.0, "success")],
+        "run_id long, h double, state string",
+    ).selectExpr("run_id", "'load' as job", "state", f"{at('h')} as logical_ts")
+    times = {1: (2, 3), 2: (10, 10), 3: (9, 10.5), 4: (11, 1), 5: (11.5, 11.5), 6: (12, 19.9), 7: (20, 20), 8: (20, 21)}
+    readings = spark.createDataFrame(
+        [(i, float(s), float(l)) for i, (s, l) in times.items()], "id long, s double, l double"
+    ).selectExpr("id", f"{at('s')} as sample_ts", f"{at('l')} as landed_at")
+    got = {r.id: (r.run_id, r.delay_s) for r in S.reading_to_load_run(readings, runs).collect()}
+    hours = {1: (5, 8), 2: (5, 0), 3: (7, 2), 4: (7, 0), 5: (10, 8.5), 6: (10, 8), 7: (10, 0)}
+    assert got == {**{i: (run, h * 3600.0) for i, (run, h) in hours.items()}, 8: (None, None)}
+    none = S.reading_to_load_run(readings, runs.where("false"))
+    assert none.count() == 8 and none.where("run_id is not null").count() == 0
+
+
 def test_spectrum_quality_counts_agree_with_quarantine(spark, data_dir):
     report = Q.run_spectrum_quality_report(spark, data_dir)
     totals = report.agg(F.sum("readings"), F.sum("saturated_spectra"), F.sum("nan_spectra")).first()
