@@ -9,6 +9,7 @@ from conftest import TABLES, assert_frames_match
 from fermata.plans import batch_reports as B
 from fermata.plans import context as C
 from fermata.plans import quality as Q
+from fermata.plans import scheduler as S
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +28,15 @@ CASES = [
     (B.run_batch_summary, B.BATCH_SUMMARY_SQL, ["batch_number"]),
     (Q.run_data_quality_by_vessel, Q.DATA_QUALITY_BY_VESSEL_SQL, ["vessel"]),
     (Q.run_duplicate_landings, Q.DUPLICATE_LANDINGS_SQL, ["id"]),
+    (S.run_reading_to_load_run, S.READING_TO_LOAD_RUN_SQL, ["id"]),
 ]
 
 
+def test_quarantine_holds_odd_readings_once(spark, odd_dir):
+    got = Q.run_quarantine_invalid_readings(spark, odd_dir)
+    assert got.count() == got.select("id").distinct().count() > 0
+
+
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows_match_reference_sql(spark, odd_duck, odd_dir, job, sql, key):
     assert_frames_match(job(spark, odd_dir), sql, odd_duck, key)
