@@ -1,14 +1,16 @@
 """Find benchmark items inside training documents, copied or slightly changed.
 
-Windows as long as an item get a SimHash fingerprint of their words. An index over blocks of the
-items' fingerprints finds every item within ``RADIUS`` bits of a window: that many differing bits
-leave at least one of ``RADIUS + 1`` blocks untouched. Candidates are verified exactly, by the
-similarity of their counted five-word shingles (shared occurrences over all occurrences).
+Each item is compared with the windows of a document that are as long as the item, or with the whole
+document if that is shorter. They match from a ``SIMILARITY`` of their counted five-word shingles
+(shared occurrences over all occurrences).
 
-A window can only pass the verification if it shares a shingle with an item of its length, so
-fingerprints are computed for just those windows. Documents are read whole, one narrow pass per
-block of the benchmark; a block holds about ``BLOCK_BYTES`` of items, so what tasks hold in memory
-does not grow with the benchmark.
+Two filters spare most comparisons, and neither loses a match. A match misses so few of an item's
+shingles that it holds one of the item's rarest few, so only windows around those are looked at. Their
+shingles get a SimHash fingerprint. As a match differs in few shingles, it can turn only those bits of
+the item's fingerprint that were decided by few votes; all others must agree.
+
+Documents are read whole, one narrow pass per block of the benchmark; a block holds about
+``BLOCK_BYTES`` of items, so what tasks hold in memory does not grow with the benchmark.
 
 Words are lower-case runs between white space and ASCII punctuation. An item of fewer than five
 words counts as one shingle. Nulls and odd rows: null or wordless texts and items match nothing.
@@ -21,6 +23,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +35,6 @@ from fermata.llm.tables import documents
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 12
 BLOCK_BYTES = 4_000_000
 
 _TO_SPACE = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
@@ -53,66 +55,64 @@ def similarity(a: list[bytes], b: list[bytes]) -> float:
     return (left & right).total() / max((left | right).total(), 1)
 
 
-def window_fingerprints(words: list[bytes], starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash over the words of each window of ``length`` words."""
-    first = int(starts[0])
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words[first : int(starts[-1]) + length]), np.uint64)
+def window_votes(shingles: list[bytes], size: int) -> np.ndarray:
+    """SimHash votes, a row of 64 sums, for each window of ``size`` shingles."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64, len(shingles))
     signs = ((hashes[:, None] >> _BITS) & np.uint64(1)).astype(np.int32) * 2 - 1
     sums = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(signs, axis=0)])
-    votes = sums[starts - first + length] - sums[starts - first]
-    return ((votes > 0).astype(np.uint64) << _BITS).sum(axis=1, dtype=np.uint64)
+    return sums[size:] - sums[:-size]
+
+
+def fingerprints(votes: np.ndarray) -> np.ndarray:
+    return ((votes > 0).astype(np.uint64) << _BITS).sum(axis=-1, dtype=np.uint64)
 
 
 class BenchmarkIndex:
-    """Shingles and fingerprint blocks of some benchmark items."""
-
-    def __init__(self, items: list[tuple], radius: int = RADIUS):
-        self.radius, self.items = radius, []
-        self.lengths: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-        self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        edges = np.linspace(0, 64, radius + 2).astype(int)
-        self.parts = [(int(a), (1 << int(b - a)) - 1) for a, b in zip(edges, edges[1:])]
-        for item_id, text in items:
-            words = words_of(text)
-            if not words:
-                continue
-            width = min(SHINGLE_WORDS, len(words))
-            shingles = shingles_of(words, width)
-            fingerprint = int(window_fingerprints(words, np.array([0]), len(words))[0])
-            for shingle in shingles:
-                self.lengths[width][shingle].add(len(words))
-            for key in self._keys(len(words), fingerprint):
-                self.blocks[key].append(len(self.items))
-            self.items.append((item_id, width, shingles, fingerprint))
-
-    def _keys(self, length: int, fingerprint: int) -> list[tuple[int, int, int]]:
-        return [(length, at, fingerprint >> at & mask) for at, mask in self.parts]
+    """Shingles and fingerprints of some benchmark items."""
+
+    def __init__(self, items: list[tuple]):
+        self.items = []
+        self.rare: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        split = [(item_id, words) for item_id, text in items if (words := words_of(text))]
+        widths = [min(SHINGLE_WORDS, len(words)) for _, words in split]
+        shingled = [shingles_of(words, width) for (_, words), width in zip(split, widths)]
+        uses = Counter(chain.from_iterable(map(set, shingled)))
+        for (item_id, _), width, shingles in zip(split, widths, shingled):
+            size = len(shingles)
+            missed = size - int(SIMILARITY * size)  # at most, by a match
+            for shingle in set(sorted(shingles, key=uses.__getitem__)[: missed + 1]):
+                self.rare[width][shingle].append(len(self.items))
+            # A match and the item have at most 2 * size shingles, and this many not in common.
+            changes = int(2 * size * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
+            votes = window_votes(shingles, size)[0]
+            self.items.append((item_id, width, shingles, fingerprints(votes), fingerprints(np.abs(votes) - changes)))
 
     def matches(self, text: str | None) -> Iterator[tuple]:
         """``item_id, similarity, first_word, n_words`` of the window most like each item found."""
         words = words_of(text)
-        best: dict[int, tuple[float, int, int]] = {}
-        for length, starts in self._windows(words).items():
-            for start, fingerprint in zip(starts.tolist(), window_fingerprints(words, starts, length).tolist()):
-                near = {i for key in self._keys(length, fingerprint) for i in self.blocks.get(key, ())}
-                for i in near:
-                    _, width, shingles, other = self.items[i]
-                    if (fingerprint ^ other).bit_count() <= self.radius:
-                        alike = similarity(shingles_of(words[start : start + length], width), shingles)
-                        if alike >= SIMILARITY and alike > best.get(i, (0.0,))[0]:
-                            best[i] = (alike, start, length)
-        for i, found in sorted(best.items()):
-            yield self.items[i][0], *found
-
-    def _windows(self, words: list[bytes]) -> dict[int, np.ndarray]:
-        """Starts of the windows, by length, that hold a shingle of an item of that length."""
+        for width, rare in self.rare.items():
+            own = shingles_of(words, width)
+            for i, starts in sorted(self._windows(own, rare).items()):
+                item_id, _, shingles, fingerprint, firm = self.items[i]
+                size, best = min(len(shingles), len(own)), (0.0, 0)
+                for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+                    found = fingerprints(window_votes(own[run[0] : run[-1] + size], size))
+                    for start in run[(found ^ fingerprint) & firm == 0].tolist():
+                        alike = similarity(own[start : start + size], shingles)
+                        if alike > best[0]:
+                            best = (alike, start)
+                if best[0] >= SIMILARITY:
+                    yield item_id, *best, size + width - 1
+
+    def _windows(self, own: list[bytes], rare: dict[bytes, list[int]]) -> dict[int, np.ndarray]:
+        """Starts of the windows, by item, that hold one of the item's rarest shingles."""
         starts = defaultdict(set)
-        for width, known in self.lengths.items():
-            for at, shingle in enumerate(shingles_of(words, width)):
-                if shingle in known:
-                    for length in known[shingle]:
-                        starts[length].update(range(max(0, at - length + width), min(at, len(words) - length) + 1))
-        return {length: np.array(sorted(s)) for length, s in starts.items() if s}
+        for at, shingle in enumerate(own):
+            if shingle in rare:
+                for i in rare[shingle]:
+                    size = min(len(self.items[i][2]), len(own))
+                    starts[i].update(range(max(0, at - size + 1), min(at, len(own) - size) + 1))
+        return {i: np.array(sorted(s)) for i, s in starts.items()}
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple]]:
@@ -124,7 +124,7 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each benchmark item that a document holds.
 
     ``docs`` must be read from files. Returns ``doc_id, item_id, similarity, first_word, n_words,
@@ -143,7 +143,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, radius: int =
         shared = spark.sparkContext.broadcast(items)
 
         def search(batches, shared=shared):
-            index = BenchmarkIndex(shared.value, radius)
+            index = BenchmarkIndex(shared.value)
             for batch in batches:
                 rows = [
                     (doc_id, *match, file, row)

@@ -26,25 +26,51 @@ def test_finds_copies_and_leaves_clean_documents(docs, table):
     assert contaminated_documents(docs(rows), benchmark.limit(0)).count() == 0
 
 
+def edits(own, rng):
+    """Copies with one word changed anywhere, or with up to six words cut or changed at either end."""
+    one = list(own)
+    one[rng.choice([0, 1, -1, -2, rng.randrange(len(own))])] = "changed"
+    yield one
+    for n in range(1, 7):
+        other = [f"changed{i}" for i in range(n)]
+        yield from (own[n:], own[:-n], other + own[n:], own[:-n] + other)
+
+
 def test_recall_against_all_windows():
-    """Edited copies that pass the similarity in some window are found, whatever their fingerprint."""
+    """Every edited copy that passes the similarity in some window is found, alone or amid other text."""
     rng = random.Random(4)
     items = [(i, " ".join(words(rng.randint(15, 60), i))) for i in range(40)]
-    index, due, found = BenchmarkIndex(items), 0, 0
-    for i, text in items * 5:
-        own = text.split()
-        edited = list(own)
-        edited[rng.choice([0, 1, -1, -2, rng.randrange(len(own))])] = "changed"
-        host = words(30, rng.random()) + edited + words(30, rng.random())
-        want = shingles_of(words_of(text), 5)
+    index, due = BenchmarkIndex(items), 0
+    for i, text in items:
+        own, want = text.split(), shingles_of(words_of(text), 5)
+        for edited in edits(own, rng):
+            for around in (0, 30):
+                host = words(around, rng.random()) + edited + words(around, rng.random())
+                length = min(len(own), len(host))
+                alike = max(
+                    similarity(shingles_of([w.encode() for w in host[s : s + length]], 5), want)
+                    for s in range(len(host) - length + 1)
+                )
+                found = [match[1] for match in index.matches(" ".join(host)) if match[0] == i]
+                assert found == [alike] * (alike >= 0.8)
+                due += len(found)
+    assert due > 500
+
+
+def test_finds_copies_of_repetitive_items():
+    """Repeated shingles count as often as they occur."""
+    rng = random.Random(5)
+    for _ in range(300):
+        own = [rng.choice("ab") for _ in range(rng.randint(1, 30))]
+        host = [rng.choice("ab") for _ in range(rng.randint(0, 9))] + own[rng.randint(0, 2) :]
+        width, length = min(5, len(own)), min(len(own), len(host))
+        want = shingles_of(words_of(" ".join(own)), width)
         alike = max(
-            similarity(shingles_of([w.encode() for w in host[s : s + len(own)]], 5), want)
-            for s in range(len(host) - len(own) + 1)
+            similarity(shingles_of([w.encode() for w in host[s : s + length]], width), want)
+            for s in range(len(host) - length + 1)
         )
-        if alike >= 0.8:
-            due += 1
-            found += any(match[0] == i for match in index.matches(" ".join(host)))
-    assert due > 100 and found >= 0.98 * due
+        found = [match[1] for match in BenchmarkIndex([(1, " ".join(own))]).matches(" ".join(host))]
+        assert found == [alike] * (alike >= 0.8)
 
 
 def test_blocks_cover_the_benchmark(table):
