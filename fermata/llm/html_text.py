@@ -33,8 +33,10 @@ TRAINING_PAGES = 1500
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INVISIBLE = frozenset(
-    "script style head title noscript template svg math iframe object canvas select option button textarea".split()
+    "script style head title noscript template svg iframe object canvas select option button textarea annotation "
+    "annotation-xml".split()
 )
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
     "sup time tt u var wbr img".split()
@@ -64,7 +66,14 @@ class Dom(HTMLParser):
         self.feed(html)
         self.close()
 
+    def _end_head(self):
+        """The end tag of ``head`` may be left out."""
+        if self.tags[self.open[-1]] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.block += 1
         if tag in CLOSES_PARAGRAPH and self.tags[self.open[-1]] == "p":
@@ -95,6 +104,8 @@ class Dom(HTMLParser):
                 return  # a stray inline end tag never closes a block
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         self.texts.append((self.open[-1], self.block, data))
 
 

@@ -29,6 +29,20 @@ def test_made_up_page(trees):
         assert page_text(PAGE.replace("TAG", tag), trees) == "Title & more First bold text. Short."
 
 
+def test_head_without_end_tag(trees):
+    for page in (PAGE.replace("</head>", ""), PAGE.replace("</head><body>", "")):
+        assert page_text(page.replace("TAG", "article"), trees) == "Title & more First bold text. Short."
+    assert page_text("<head><title>t</title><meta name=a>Some <b>text</b>.", None) == "Some text."
+
+
+def test_formulas_are_text(trees):
+    formula = """<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
+    <annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math>"""
+    for tag in ("article", "section"):
+        page = PAGE.replace("TAG", tag).replace("Short.", f"Short: {formula} holds.")
+        assert page_text(page, trees) == "Title & more First bold text. Short: E = m c 2 holds."
+
+
 def test_all_test_pages(pages_table, trees):
     source = {r.page_id: r.html for r in pages_table.collect()}
     for row in extract_texts(pages_table, trees).collect():
