@@ -57,6 +57,15 @@ RAW_READINGS_SCHEMA = T.StructType(
     READING_FIELDS + [T.StructField(channel_column(w), T.FloatType()) for w in ALL_CHANNELS]
 )
 
+# Readings as they land, the spectrum already in one array, channels in the order of ALL_CHANNELS.
+LANDED_COLUMNS = [
+    "id", "vessel", "time_h", "sample_ts", "landed_at", "penicillin_g_l",
+    "fault_ref", "control_ref", "raman_recorded", "pat_ref", "fault_flag",
+]
+LANDED_READINGS_SCHEMA = T.StructType(
+    [f for f in READING_FIELDS if f.name in LANDED_COLUMNS] + [T.StructField("spectrum", T.ArrayType(T.FloatType()))]
+)
+
 # Warehouse tables, in declared column order.
 SAMPLE_CONTEXT_SCHEMA = T.StructType(
     [
@@ -91,6 +100,21 @@ PREDICTION_SCHEMA = T.StructType(
     ]
 )
 
+# Batch context that is kept and extended: batches are named by their start reading, whose id never changes.
+BATCH_START_ID = T.StructField("batch_start_id", T.LongType())
+STORED_CONTEXT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("time_h", T.DoubleType()),
+        BATCH_START_ID,
+        T.StructField("sample_ts", T.TimestampType()),
+        T.StructField("vessel", T.StringType()),
+    ]
+)
+BATCH_STARTS_SCHEMA = T.StructType(
+    [T.StructField("vessel", T.StringType()), T.StructField("start_id", T.LongType())]
+)
+
 # Source column -> warehouse column, per context table.
 SAMPLE_CONTEXT_RENAMES = {
     "time_h": "time_hrs",

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from fermata.operators.spectra import pack_channels
 from fermata.schema import (
     ALL_CHANNELS,
+    LANDED_READINGS_SCHEMA,
     MODEL_SCHEMA,
     RAW_READINGS_SCHEMA,
     READING_COLUMNS,
@@ -40,6 +41,11 @@ def read_raw_readings(spark: SparkSession, path: str, channels: bool = True) ->
     return spark.read.schema(RAW_READINGS_SCHEMA if channels else READING_SCHEMA).parquet(path)
 
 
+def read_landed_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Scan readings that landed with their spectrum in one array."""
+    return spark.read.schema(LANDED_READINGS_SCHEMA).parquet(path)
+
+
 def read_models(spark: SparkSession, path: str) -> DataFrame:
     """Scan a soft-sensor model table with the declared schema."""
     return spark.read.schema(MODEL_SCHEMA).parquet(path)

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("raw_readings", "soft_sensor_models", "scheduler_runs")
+TABLES = ("raw_readings", "landed_readings", "soft_sensor_models", "scheduler_runs")
 
 
 @pytest.fixture(scope="session")
