@@ -268,6 +268,30 @@ def affine_scores(
     return df.select(*keep, *names).mapInArrow(kernel, schema)
 
 
+def array_scores(
+    df: DataFrame, column: str, weights: np.ndarray, offset: float, out: str, keep: Sequence[str] = ("id",)
+) -> DataFrame:
+    """``offset + x . weights`` for each reading whose spectrum is the array ``column``.
+
+    A missing array or element, null or NaN, reads as 0; elements beyond the weights count for nothing.
+    """
+    keep = list(keep)
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            spectra = b.column(column)
+            lengths = pc.fill_null(pc.list_value_length(spectra), 0).to_numpy(zero_copy_only=False)
+            values = np.nan_to_num(pc.fill_null(spectra.flatten(), 0.0).to_numpy(zero_copy_only=False).astype(np.float64))
+            row = np.repeat(np.arange(b.num_rows), lengths)
+            position = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            used = position < len(weights)
+            sums = np.bincount(row[used], values[used] * weights[position[used]], minlength=b.num_rows)
+            yield pa.RecordBatch.from_arrays([*(b.column(k) for k in keep), pa.array(sums + offset)], names=[*keep, out])
+
+    schema = T.StructType([*(df.schema[k] for k in keep), T.StructField(out, T.DoubleType())])
+    return df.select(*keep, column).mapInArrow(kernel, schema)
+
+
 def spectrum_flags(
     df: DataFrame, wavenumbers: Sequence[int], saturation: float = 65535.0, key: str = "id"
 ) -> DataFrame:

@@ -115,6 +115,15 @@ BATCH_STARTS_SCHEMA = T.StructType(
     [T.StructField("vessel", T.StringType()), T.StructField("start_id", T.LongType())]
 )
 
+# The same tables as the stream keeps them. ``first_batch_start_id`` is the batch a reading was first stored in.
+def _by_start(schema: T.StructType, *more: T.StructField) -> T.StructType:
+    return T.StructType([BATCH_START_ID if f.name == "batch_number" else f for f in schema.fields] + list(more))
+
+
+LIVE_SAMPLE_SCHEMA = _by_start(SAMPLE_CONTEXT_SCHEMA, T.StructField("first_batch_start_id", T.LongType()))
+LIVE_RAMAN_SCHEMA = _by_start(RAMAN_CONTEXT_SCHEMA)
+LIVE_PREDICTION_SCHEMA = _by_start(PREDICTION_SCHEMA)
+
 # Source column -> warehouse column, per context table.
 SAMPLE_CONTEXT_RENAMES = {
     "time_h": "time_hrs",
