@@ -48,7 +48,7 @@ from fermata.plans.context import (
     sample_context,
 )
 from fermata.schema import PREDICTION_SCHEMA, RAMAN_CONTEXT_SCHEMA, SAMPLE_CONTEXT_SCHEMA
-from fermata.sources.tables import scan_if_exists, shared_scratch, with_sample_date
+from fermata.sources.tables import scan_if_exists, shared_scratch, with_sample_date, written
 
 MINUTE = 60_000_000
 LOAD_LOOKBACK = 7 * MINUTE
@@ -250,6 +250,39 @@ def prediction_sink(root: str, raw: DataFrame, model) -> Sink:
     return Sink(f"{root}/t_raman_prediction", PREDICTION_SCHEMA, build)
 
 
+def unscored_readings(spark: SparkSession, sample: Sink, predictions: Sink) -> DataFrame:
+    """Sample context rows whose reading the prediction table lacks.
+
+    No time mark is involved, so readings that were loaded late are found whatever has been scored since. Both
+    tables hold a reading once and the predictions hold no others, so dates with equal counts are complete, and only
+    the remaining dates are compared.
+    """
+    loaded = scan_if_exists(spark, sample.path, with_date_field(sample.schema))
+    if loaded is None:
+        return spark.createDataFrame([], with_date_field(sample.schema))
+    scored = scan_if_exists(spark, predictions.path, with_date_field(predictions.schema))
+    if scored is None:
+        return loaded
+    counts = loaded.select("sample_date", F.lit(1).alias("n")).unionByName(scored.select("sample_date", F.lit(-1).alias("n")))
+    open_dates = [r.sample_date for r in counts.groupBy("sample_date").agg(F.sum("n").alias("n")).where("n <> 0").collect()]
+    within = F.col("sample_date").isin(open_dates)
+    return loaded.where(within).join(scored.where(within).select("id", "sample_date"), ["id", "sample_date"], "left_anti")
+
+
+def score_loaded_readings(spark: SparkSession, sample: Sink, predictions: Sink) -> DataFrame:
+    """Score what the sample context table holds and the prediction table lacks; return the appended rows.
+
+    Without such readings nothing is written.
+    """
+    missing = written(unscored_readings(spark, sample, predictions), "unscored")
+    scored = predictions.build(missing.withColumnRenamed("penicillin_concentration_g_l", TARGET))
+    if missing.isEmpty():
+        return scored
+    rows = written(with_sample_date(scored), "scored")
+    rows.write.mode("append").partitionBy("sample_date").parquet(predictions.path)
+    return rows.drop("sample_date")
+
+
 # Jobs over a data folder ---------------------------------------------------------------------
 
 
@@ -287,6 +320,19 @@ def run_incremental_score(spark: SparkSession, data_dir: str, model_id: int | No
     return appended
 
 
+def run_incremental_score_from_sample_table(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Load and score at day0 + 1.5 days, load again at day0 + 2.5 days, and return what the next scoring appends."""
+    model = compile_model(choose_model(models_table(spark, data_dir), model_id))
+    batched = load_batched(spark, data_dir)
+    d0, root = day_zero_us(batched), shared_scratch(spark, "warehouse")
+    sample, predictions = context_sinks(root)[0], prediction_sink(root, raw_readings(spark, data_dir), model)
+    open_window(spark, sample.path, d0 + MICROS_PER_DAY - LOAD_LOOKBACK, full=False)
+    for days in (1.5, 2.5):
+        load_sink(spark, batched, sample, from_micros(d0 + int(days * MICROS_PER_DAY)), LOAD_LOOKBACK)
+        appended = score_loaded_readings(spark, sample, predictions)
+    return appended
+
+
 def run_context_rows_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample context rows sampled in [day0 + 1 day, day0 + 2 days], read by partition range."""
     from fermata.sources.tables import date_range_predicate, table_append_partitioned

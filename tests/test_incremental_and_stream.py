@@ -146,3 +146,23 @@ def test_readers_see_a_whole_version_while_the_next_is_written(spark, tmp_path):
     assert read_version(spark, table, "id long").count() == 5
     write_version(spark, spark.range(7), table)
     assert read_version(spark, table, "id long").count() == 7 and reader.count() == 5
+
+
+def test_scoring_takes_exactly_what_the_sample_table_has_more(spark, data_dir, tmp_path):
+    batched, day, root = I.load_batched(spark, data_dir), I.MICROS_PER_DAY, str(tmp_path)
+    d0 = I.day_zero_us(batched)
+    appended = I.run_incremental_score_from_sample_table(spark, data_dir)
+    window = d0 + day - I.LOAD_LOOKBACK
+    due = lambda days: {r.id for r in I.due_readings(batched, window, d0 + int(days * day)).select("id").collect()}
+    got = {r.id: r for r in appended.collect()}
+    assert set(got) == due(2.5) - due(1.5) and len(got) == appended.count() > 0
+    want = {r.id: r for r in S.scored(spark, data_dir).collect()}
+    for i, row in got.items():
+        assert tuple(row)[:4] == (i, want[i].batch_number, want[i].sample_ts, want[i].penicillin_concentration_g_l)
+        assert abs(row[4] - want[i].predicted_penicillin_concentration) < 1e-9 * max(1, abs(row[4]))
+    model = S.compile_model(S.choose_model(S.models_table(spark, data_dir), None))
+    sample, predictions = I.context_sinks(root)[0], I.prediction_sink(root, S.raw_readings(spark, data_dir), model)
+    assert I.score_loaded_readings(spark, sample, predictions).count() == 0
+    I.load_sink(spark, batched, sample, I.from_micros(d0 + 2 * day), day)
+    assert I.score_loaded_readings(spark, sample, predictions).count() > 0
+    assert I.score_loaded_readings(spark, sample, predictions).count() == 0
