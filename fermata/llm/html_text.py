@@ -8,6 +8,10 @@ rejected too.
 The trees learn from up to ``TRAINING_PAGES`` of the pages themselves, where semantic markup
 (``article``, ``main``) tells which elements hold main text.
 
+A word such as "sidebar" in an element's class condemns what lies inside. It does not where it describes the layout:
+in "no-sidebar", or on an element around the page's headline or article that holds most of its text. Headers
+never count, not even an article's own.
+
 Text comes out whole: references decoded, white space within a block reduced to one space, blocks
 joined in page order by one space. Scripts, styles and other invisible elements never count. Nulls
 and odd rows: null or empty html gives an empty text; unclosed and stray tags are tolerated.
@@ -52,9 +56,16 @@ BOILERPLATE = frozenset(
     "reply replies disqus respond share social related recommended widget breadcrumb breadcrumbs pagination".split()
 )
 CONTENT = frozenset("article main content post entry story body text".split())
+LAYOUT = frozenset("has no with without".split())
 _WORD = re.compile("[a-z]+")
 
 
+def class_words(named: str) -> frozenset[str]:
+    """The words of class names and the like, without names that only say what the page has or lacks."""
+    names = map(_WORD.findall, named.lower().split())
+    return frozenset(word for words in names if LAYOUT.isdisjoint(words) for word in words)
+
+
 class Dom(HTMLParser):
     """Elements in page order and the text blocks between their boundaries."""
 
@@ -82,10 +93,10 @@ class Dom(HTMLParser):
             self.open.pop()
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")).lower()
+        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.words.append(frozenset(_WORD.findall(named)))
+        self.words.append(class_words(named))
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag, attrs):
@@ -113,6 +124,22 @@ def marks_of(dom: Dom, element: int) -> frozenset[str]:
     return dom.words[element] | {dom.tags[element]}
 
 
+def boilerplate_elements(dom: Dom) -> list[bool]:
+    """Elements whose tag or class words say that they are not main text."""
+    n = len(dom.tags)
+    marked = [not BOILERPLATE.isdisjoint(marks_of(dom, i)) for i in range(n)]
+    holds = [dom.tags[i] == "h1" or (dom.tags[i] in MAIN and not marked[i]) for i in range(n)]
+    hidden, size = [False] * n, [0] * n
+    for i in range(1, n):
+        hidden[i] = hidden[dom.parents[i]] or dom.tags[i] in INVISIBLE
+    for i, _, text in dom.texts:
+        size[i] += 0 if hidden[i] else len(text.strip())
+    for i in range(n - 1, 0, -1):
+        size[dom.parents[i]] += size[i]
+        holds[dom.parents[i]] |= holds[i]
+    return [marked[i] and not (2 * size[i] > size[0] and (holds[i] or dom.tags[i] == "form")) for i in range(n)]
+
+
 def node_features(dom: Dom, see_content_marks: bool = True) -> np.ndarray:
     """One row of features per element. Marks count for all that lies inside the marked element."""
     n = len(dom.tags)
@@ -120,9 +147,10 @@ def node_features(dom: Dom, see_content_marks: bool = True) -> np.ndarray:
     own[:, 3] = 1
     depth, linked, siblings, place = (np.zeros(n) for _ in range(4))
     hidden, boilerplate, content = (np.zeros(n, bool) for _ in range(3))
+    condemned = boilerplate_elements(dom)
     for i in range(1, n):
         parent = dom.parents[i]
-        boilerplate[i] = boilerplate[parent] or not BOILERPLATE.isdisjoint(marks_of(dom, i))
+        boilerplate[i] = boilerplate[parent] or condemned[i]
         content[i] = see_content_marks and (content[parent] or not CONTENT.isdisjoint(marks_of(dom, i)))
         depth[i] = depth[parent] + 1
         linked[i] = linked[parent] or dom.tags[i] == "a"
@@ -149,10 +177,10 @@ def node_features(dom: Dom, see_content_marks: bool = True) -> np.ndarray:
 def semantic_labels(dom: Dom) -> np.ndarray | None:
     """1 for elements that lie in or hold main text by the page's own markup; None without such markup."""
     n = len(dom.tags)
-    inside, out = np.zeros(n, bool), np.zeros(n, bool)
+    inside, out, condemned = np.zeros(n, bool), np.zeros(n, bool), boilerplate_elements(dom)
     for i in range(1, n):
         parent = dom.parents[i]
-        out[i] = out[parent] or dom.tags[i] in INVISIBLE or not BOILERPLATE.isdisjoint(marks_of(dom, i))
+        out[i] = out[parent] or dom.tags[i] in INVISIBLE or condemned[i]
         inside[i] = (inside[parent] or dom.tags[i] in MAIN) and not out[i]
     if not inside.any():
         return None
@@ -197,10 +225,10 @@ def train_extractor(source: DataFrame, max_pages: int = TRAINING_PAGES) -> list
                         seen = features[:, -1] == 0
                         yield pd.DataFrame({"label": labels[seen].astype(float), "features": list(features[seen])})
 
-    picked = (
-        source.where("html is not null").select(F.xxhash64("page_id", "html").alias("order"), "html")
-        .orderBy("order", "html").limit(max_pages).select("html").repartition(6)
-    )
+    # The pages with the smallest hashes; only hashes are sorted.
+    full, order = source.where("html is not null"), F.xxhash64("page_id", "url", F.length("html"))
+    last = full.select(order.alias("order")).orderBy("order").limit(max_pages).agg(F.max("order")).first()[0]
+    picked = full.where(order <= F.lit(last)).select("html").limit(max_pages).repartition(6)
     sample = written(picked.mapInPandas(examples, "label double, features array<double>"), "page-elements")
     if sample.agg(F.countDistinct("label")).first()[0] < 2:
         return None

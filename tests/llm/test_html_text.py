@@ -35,6 +35,32 @@ def test_head_without_end_tag(trees):
     assert page_text("<head><title>t</title><meta name=a>Some <b>text</b>.", None) == "Some text."
 
 
+# What real sites wrap around an article: class names that speak of sidebars, menus or comments, and forms.
+LAYOUTS = [
+    ("<div class='page'>", "</div>"), ("<div class='layout has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"),
+    ("<form action=/>", "</form>"), ("<div class='sidebar-left layout'>", "</div>"), ("<div id=main-with-menu>", "</div>"),
+    ("<div class='header-fixed footer-dark'>", "</div>"), ("<section class='comments-closed'>", "</section>"),
+    ("<div class='wrapper search-page'>", "</div>"), ("<div class=cookie-banner-active>", "</div>"),
+    ("<table class='nav-top'><tr><td>", "</td></tr></table>"), ("<div class=social><div class='modal-open'>", "</div></div>"),
+    ("<main class='without-ads'>", "</main>"),
+]
+
+
+@pytest.mark.parametrize("before, after", LAYOUTS)
+def test_layouts_around_an_article(trees, before, after):
+    text = "A plain sentence, of some length, that goes on for a while. " * 6
+    menu = "<nav><a href=a>Home</a> <a href=b>News</a></nav>"
+    for body in ("<body>", "<body class='single no-sidebar'>"):
+        page = f"<html>{body}{before}{menu}<article><h1>Title</h1><p>{text}<p>{text}</article><footer>About us</footer>{after}</body></html>"
+        assert page_text(page, trees) == f"Title {text}{text}".strip()
+
+
+def test_long_comments_and_headers_go(trees):
+    article = "<article><header><h1>Title</h1></header><p>A plain sentence, of some length, that goes on for a while.</article>"
+    comments = f"<div class=comments>{'<p>I think that this is right, and said so before.' * 20}</div>"
+    assert page_text(f"<body>{article}{comments}</body>", trees) == "A plain sentence, of some length, that goes on for a while."
+
+
 def test_formulas_are_text(trees):
     formula = """<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
     <annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math>"""
