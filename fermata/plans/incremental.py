@@ -371,21 +371,34 @@ def run_sink_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_replay_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final sample context table after the scheduler's run log, whatever attempts failed.
+def replay_runs(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Fill the three tables under ``root`` as the scheduler's run log leaves them.
 
-    Each committed load at ``now`` adds exactly the readings due at ``now`` but not at the
-    previous commit, and failed attempts leave nothing the next commit does not repair, so the
-    final table is the set due at the latest successful load, over the backfill's window.
-    Both times come from the run log.
+    Each committed run adds exactly the readings due at its ``now`` but not at the commit before, and attempts that
+    failed leave nothing that the next commit does not make good. A table's last successful run therefore
+    settles what it holds; the first backfill attempt, successful or not, settles where its window starts.
     """
     from fermata.plans.scheduler import scheduler_runs
 
-    runs = scheduler_runs(spark, data_dir)
-    ok = runs.where(F.col("state") == "success")
-    first = ok.where(F.col("full_backfill")).agg(F.min(F.unix_micros("logical_ts"))).first()[0]
-    last = ok.where(F.col("job").isin("load", "backfill")).agg(F.max(F.unix_micros("logical_ts"))).first()[0]
-    batched = batched_readings(raw_readings(spark, data_dir, channels=False), ["landed_at", *SAMPLE_SOURCE_COLUMNS])
-    if first is None or last is None:
-        return spark.createDataFrame([], SAMPLE_CONTEXT_SCHEMA)
-    return sample_context(due_readings(batched, first - BACKFILL_LOOKBACK, last))
+    now, done = F.unix_micros("logical_ts"), F.col("state") == "success"
+    first, loaded, scored = scheduler_runs(spark, data_dir).agg(
+        F.min(F.when(F.col("full_backfill"), now)),
+        F.max(F.when(done & F.col("job").isin("load", "backfill"), now)),
+        F.max(F.when(done & (F.col("job") == "score"), now)),
+    ).first()
+    if first is None:
+        return
+    model = compile_model(choose_model(models_table(spark, data_dir)))
+    batched = load_batched(spark, data_dir)
+    predictions = prediction_sink(root, raw_readings(spark, data_dir), model)
+    for sink, last in [*((sink, loaded) for sink in context_sinks(root)), (predictions, scored)]:
+        if last is not None:
+            open_window(spark, sink.path, first - BACKFILL_LOOKBACK, full=True)
+            load_sink(spark, batched, sink, from_micros(last), LOAD_LOOKBACK)
+
+
+def run_replay_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final sample context table after the scheduler's run log, whatever attempts failed."""
+    root = shared_scratch(spark, "warehouse")
+    replay_runs(spark, data_dir, root)
+    return read_sink(spark, context_sinks(root)[0])

@@ -41,7 +41,7 @@ from fermata.plans.context import (
 from fermata.plans.spectra import batched_spectra
 from fermata.schema import MODEL_CHANNELS, PREDICTION_SCHEMA
 from fermata.sources.readings import read_models, table_path
-from fermata.sources.tables import shared_scratch
+from fermata.sources.tables import shared_scratch, written
 
 TARGET = "penicillin_g_l"
 
@@ -121,10 +121,13 @@ def score_readings(
     ``narrow`` may be the same readings declared without channel columns, for the batch labels.
     """
     narrow = raw if narrow is None else narrow
+    return score_batched(raw, model, batched_readings(narrow, ["sample_ts", TARGET, *extra]), extra)
+
+
+def score_batched(raw: DataFrame, model: CompiledModel, batched: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """As :func:`score_readings`, for readings whose batches are known already."""
     preds = raw_predictions(raw, [model], ["_pred"]).select("id", "_pred").dropDuplicates(["id"])
-    context = batched_readings(narrow, ["sample_ts", TARGET, *extra])
-    joined = context.join(preds, "id")
-    return joined.select(
+    return batched.join(preds, "id").select(
         "id",
         "batch_number",
         "sample_ts",
@@ -398,11 +401,12 @@ def run_model_comparison(spark: SparkSession, data_dir: str, target: str = TARGE
 
 
 def run_results_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_readings(spark, data_dir)
-    s = scored(spark, data_dir)
-    sample = sample_context(batched_readings(raw, SAMPLE_SOURCE_COLUMNS))
-    raman = raman_context(batched_readings(raw, RAMAN_SOURCE_COLUMNS))
-    return results_view(spark, s, sample, raman)
+    """The dashboard's result set. Readings are labelled with their batches once, for all three tables."""
+    columns = [*SAMPLE_SOURCE_COLUMNS, *RAMAN_SOURCE_COLUMNS]
+    batched = written(batched_readings(raw_readings(spark, data_dir, channels=False), columns), "batched")
+    model = compile_model(choose_model(models_table(spark, data_dir)))
+    scores = score_batched(raw_readings(spark, data_dir), model, batched)
+    return results_view(spark, scores, sample_context(batched), raman_context(batched))
 
 
 def run_apply_external_predictor(
