@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,6 +175,16 @@ def cross_product_stats(
     return merge_in_levels(partial, ["grp", "blk"], _merge_rows)
 
 
+def merged_stats(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The statistics of the rows behind ``a`` and ``b`` together, both from :func:`cross_product_stats`."""
+    return a.unionByName(b).groupBy("grp", "blk").applyInPandas(_merge_rows, _STATS_SCHEMA)
+
+
+def stored_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Statistics that were written to ``path``."""
+    return spark.read.schema(_STATS_SCHEMA).parquet(path)
+
+
 def collect_stats(stats: DataFrame) -> dict[int, GroupStats]:
     """Bring merged per-group statistics to the driver (size set by the channel count)."""
     out: dict[int, GroupStats] = {}

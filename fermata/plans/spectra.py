@@ -73,6 +73,11 @@ def holdout_flag(key: str = "id", seed: int = 1, share: float = 0.2) -> Column:
     return value < F.lit(share * 2.0**32)
 
 
+def split_group(seed: int = 1, share: float = 0.2) -> Column:
+    """``HOLDOUT`` or ``TRAIN`` for a reading, by its id."""
+    return F.when(holdout_flag("id", seed, share), F.lit(HOLDOUT)).otherwise(F.lit(TRAIN)).cast("int")
+
+
 def modelling_rows(
     raw: DataFrame,
     wavenumbers: Sequence[int] = MODEL_CHANNELS,
@@ -95,7 +100,7 @@ def modelling_rows(
         with_places(window), wavenumbers, ["id", "vessel", label, *PLACE], "spectrum", zero_missing=True
     )
     number = F.coalesce(F.lit(None), *[F.when(inside, F.lit(n)) for inside, n in within]).cast("long")
-    grp = F.when(holdout_flag("id", seed, share), F.lit(HOLDOUT)).otherwise(F.lit(TRAIN)).cast("int")
+    grp = split_group(seed, share)
     return drop_copies(packed, window).select("id", number.alias("batch_number"), grp.alias("grp"), label, "spectrum")
 
 

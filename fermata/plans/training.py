@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from fermata.functions.columns import zero_if_missing
 from fermata.operators.pls import (
+    GroupStats,
     PlsSolution,
     collect_moments,
     collect_stats,
@@ -57,7 +58,11 @@ def train(
 ) -> Training:
     """Fit PLS for 1..components on the training split and score each on the held-out rows."""
     rows = modelling_rows(raw, training_batches=training_batches)
-    stats = collect_stats(cross_product_stats(rows, "spectrum", LABEL, "grp"))
+    return train_from(collect_stats(cross_product_stats(rows, "spectrum", LABEL, "grp")), components)
+
+
+def train_from(stats: dict[int, GroupStats], components: int = CANDIDATE_COMPONENTS) -> Training:
+    """As :func:`train`, from the merged statistics of the training and the held-out rows."""
     if TRAIN not in stats:
         raise ValueError("no training rows: the input has no batched readings in the training window")
     model = fit_pls(stats[TRAIN], components)
@@ -113,8 +118,11 @@ def later_errors(raw: DataFrame, t: Training, training_batches: int = TRAINING_B
 
 def run_train_soft_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, select and save the model as a one-row table; return the saved row."""
-    t = train(raw_readings(spark, data_dir))
-    path = shared_scratch(spark, "model")
+    return saved_model(spark, train(raw_readings(spark, data_dir)), shared_scratch(spark, "model"))
+
+
+def saved_model(spark: SparkSession, t: Training, path: str) -> DataFrame:
+    """Save the selected model as a one-row table that scoring can load; return it with its row counts."""
     spark.createDataFrame([registry_row(t, t.selected)], MODEL_SCHEMA).write.parquet(path)
     saved = spark.read.schema(MODEL_SCHEMA).parquet(path)
     return saved.select(
