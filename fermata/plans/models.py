@@ -39,13 +39,17 @@ def upsert_predictions(spark: SparkSession, table: str, fresh: DataFrame) -> Dat
     return read_version(spark, table, VERSIONED_PREDICTIONS)
 
 
-def fresh_predictions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Re-score all history with a model: one row per batched reading, tagged with the model."""
-    row = choose_model(models_table(spark, data_dir), model_id)
-    scored = score_readings(raw_readings(spark, data_dir), compile_model(row))
+def rescored(raw: DataFrame, row: dict) -> DataFrame:
+    """All history scored with a model of the registry: one row per batched reading, tagged with the model."""
+    scored = score_readings(raw, compile_model(row))
     return scored.select(*PREDICTION_SCHEMA.fieldNames(), F.lit(int(row["model_id"])).alias("model_id"))
 
 
+def fresh_predictions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """As :func:`rescored`, with a registered model and the readings of a data folder."""
+    return rescored(raw_readings(spark, data_dir), choose_model(models_table(spark, data_dir), model_id))
+
+
 # Jobs over a data folder ---------------------------------------------------------------------
 
 

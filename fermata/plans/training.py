@@ -9,6 +9,7 @@ in one pass.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from fermata.operators.pls import (
     rmse_from_stats,
 )
 from fermata.plans.context import BATCHED_READINGS_SQL, batched_readings, raw_readings
-from fermata.plans.scoring import compile_model, raw_predictions
+from fermata.plans.scoring import CompiledModel, compile_model, raw_predictions
 from fermata.plans.spectra import HOLDOUT, TRAIN, TRAINING_BATCHES, holdout_flag, modelling_rows, scaled_features
 from fermata.schema import MODEL_CHANNELS, MODEL_SCHEMA
 from fermata.sources.tables import shared_scratch
@@ -96,18 +97,23 @@ def registry_row(t: Training, k: int, name: str = "penicillin_pls", model_id: in
     }
 
 
-def later_errors(raw: DataFrame, t: Training, training_batches: int = TRAINING_BATCHES) -> DataFrame:
-    """``n_components, readings, rmse`` of each candidate on the batches after the training window."""
-    models = [compile_model(registry_row(t, k)) for k in range(1, len(t.rmse) + 1)]
+def later_accuracy(raw: DataFrame, models: Sequence[CompiledModel], training_batches: int = TRAINING_BATCHES) -> DataFrame:
+    """One row: the ``readings`` after the training window, and an array with the ``rmse`` of each model on them."""
     outs = [f"_p{m}" for m in range(len(models))]
     preds = raw_predictions(raw, models, outs).drop("vessel").dropDuplicates(["id"])
     later = batched_readings(raw, [LABEL]).where(F.col("batch_number") > training_batches).select(
         "id", zero_if_missing(LABEL, T.DoubleType()).alias("_y")
     )
-    errors = later.join(preds, "id").agg(
+    return later.join(preds, "id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.array(*[F.sqrt(F.avg((F.col(o) - F.col("_y")) ** 2)) for o in outs]).alias("rmse"),
     )
+
+
+def later_errors(raw: DataFrame, t: Training, training_batches: int = TRAINING_BATCHES) -> DataFrame:
+    """``n_components, readings, rmse`` of each candidate on the batches after the training window."""
+    models = [compile_model(registry_row(t, k)) for k in range(1, len(t.rmse) + 1)]
+    errors = later_accuracy(raw, models, training_batches)
     return errors.select("readings", F.posexplode("rmse").alias("k", "rmse")).select(
         (F.col("k") + 1).alias("n_components"), "readings", "rmse"
     )
