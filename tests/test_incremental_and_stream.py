@@ -93,6 +93,13 @@ def test_stream_dedupe_emits_each_id_once(spark, data_dir):
     assert got.where(F.col("landed_at").isNull()).count() == 0
 
 
+def test_stream_reads_a_table_of_several_files(spark, data_dir, tmp_path):
+    raw = S.raw_readings(spark, data_dir, channels=False)
+    raw.repartition(2).write.parquet(f"{tmp_path}/raw_readings.parquet")
+    got = sorted(r.id for r in J.run_stream_dedupe_readings(spark, str(tmp_path)).select("id").collect())
+    assert got == sorted(r.id for r in raw.select("id").distinct().collect())
+
+
 def test_first_run_that_stops_half_way_keeps_its_window(spark, data_dir, tmp_path):
     batched, day = I.load_batched(spark, data_dir), I.MICROS_PER_DAY
     first = I.day_zero_us(batched) + day
