@@ -1,7 +1,7 @@
 """N-best segmentation of texts into the pieces of a SentencePiece model, and decoding.
 
-A piece scores the logarithm of its share among the pieces that the model itself cuts texts into, counted over at
-most ``SAMPLE_DOCUMENTS`` documents. The file of a BPE model has merge ranks instead, which cannot be added up.
+A piece scores the logarithm of its share among the pieces that the model itself cuts texts into, counted over all
+documents. The file of a BPE model has merge ranks instead, which cannot be added up.
 
 A text's lattice has an edge for every vocabulary piece that matches at a place. A forward Viterbi
 pass gives the best score up to each place; a backward A* search uses these scores as its exact
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from heapq import heappop, heappush, nlargest
 from itertools import chain, count
@@ -44,7 +44,7 @@ REMEMBERED_UNITS = 400_000
 UNITS_AT_ONCE = 10_000
 LONG_UNIT = 40
 FEW_UNITS = 100
-SAMPLE_DOCUMENTS = 2_000
+UNITS_COUNTED_AT_ONCE = 200_000
 
 NEVER = float("-inf")
 _UNIT = re.compile(" +[^ ]*")
@@ -321,24 +321,41 @@ def lattice_of(model: bytes, scores: bytes | None = None) -> PieceLattice:
     return PieceLattice(model, None if scores is None else np.frombuffer(scores))
 
 
-def piece_scores(docs: DataFrame, model: bytes, max_docs: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """The logarithm of every piece's share in the model's own encoding of at most ``max_docs`` documents.
+def count_pieces(processor: sentencepiece.SentencePieceProcessor, units: Counter[str]) -> np.ndarray:
+    """How often each piece occurs in the model's own encoding of texts with these units.
 
-    The sample are the documents with the smallest hashes. A piece that does not occur counts as half an occurrence.
+    No piece goes on from one unit into the next, so each distinct unit is encoded once for all its occurrences.
     """
-    order = F.xxhash64("doc_id", F.length("text"))
-    last = docs.select(order.alias("order")).orderBy("order").limit(max_docs).agg(F.max("order")).first()[0]
-    sample = docs.where(order <= F.lit(last)).select("text").limit(max_docs).repartition(8)
+    counts = np.zeros(processor.get_piece_size(), np.int64)
+    # The model adds the unit's first space, but not to an empty text.
+    counts[processor.piece_to_id("▁")] = units.pop("", 0)
+    encoded = processor.encode(list(units), num_threads=1)
+    times = np.repeat(np.fromiter(units.values(), np.int64, len(units)), np.fromiter(map(len, encoded), np.int64, len(units)))
+    np.add.at(counts, np.fromiter(chain.from_iterable(encoded), np.int64, len(times)), times)
+    return counts
 
-    def count_pieces(batches):
+
+def piece_scores(docs: DataFrame, model: bytes) -> np.ndarray:
+    """The logarithm of every piece's share in the model's own encoding of all documents.
+
+    A piece that does not occur counts as half an occurrence.
+    """
+
+    def count(batches):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        counts = np.zeros(processor.get_piece_size(), np.int64)
+        counts, units = np.zeros(processor.get_piece_size(), np.int64), Counter()
         for batch in batches:
-            for text in batch["text"].dropna():
-                np.add.at(counts, processor.encode(text), 1)
-        yield pd.DataFrame({"piece": np.nonzero(counts)[0], "times": counts[counts > 0]})
-
-    found = sample.mapInPandas(count_pieces, "piece int, times long").groupBy("piece").agg(F.sum("times")).collect()
+            for text in batch.column("text"):
+                if text := text.as_py():
+                    units.update(_units(text))
+                if len(units) > UNITS_COUNTED_AT_ONCE:
+                    counts += count_pieces(processor, units)
+                    units.clear()
+        counts += count_pieces(processor, units)
+        pieces = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(pieces, pa.int32()), "times": counts[pieces]})
+
+    found = docs.select("text").mapInArrow(count, "piece int, times long").groupBy("piece").agg(F.sum("times")).collect()
     counts = np.full(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size(), 0.5)
     for piece, times in found:
         counts[piece] += times

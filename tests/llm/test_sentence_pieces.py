@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -70,6 +71,17 @@ def test_scores_come_close_to_the_models_own_encoding(spark, data_dir):
     assert sum(len(scored.encode(t)[0][1]) for t in texts) <= 1.01 * sum(len(processor.encode(t)) for t in texts)
 
 
+def test_pieces_are_counted_over_all_documents(docs):
+    with open(default_model(), "rb") as file:
+        model = file.read()
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [*TEXTS, None, "", "a ", *["the cat"] * 2_500, *["zebra  crossing"] * 700]
+    want = np.full(processor.get_piece_size(), 0.5)
+    for text in texts:
+        np.add.at(want, processor.encode(text or ""), 1)
+    assert np.allclose(piece_scores(docs([*enumerate(texts)]), model), np.log(want / want.sum()), rtol=1e-12)
+
+
 def test_documents_round_trip(docs):
     rows = [*enumerate(TEXTS), (90, None), (91, ""), (None, "no id"), (1, "again")]
     encoded = encode_documents(docs(rows), n=2)
