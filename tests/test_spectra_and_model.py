@@ -173,3 +173,9 @@ def test_feature_moments_and_scale_laws(spark, data_dir):
     assert np.allclose(z.mean(0), 0, atol=1e-8)
     sd = z.std(0)
     assert np.all(np.isclose(sd, 1, atol=1e-8) | np.isclose(sd, 0, atol=1e-8))
+
+
+def test_predictors_get_few_readings_at_a_time(spark):
+    rows = spark.range(0, 1_201, numPartitions=1).selectExpr("id", "array(1D, 2D) AS features")
+    sizes = [r.prediction for r in scoring.apply_model(rows, lambda x: np.full(len(x), len(x))).collect()]
+    assert len(sizes) == 1_201 and max(sizes) <= 500
