@@ -31,6 +31,8 @@ from fermata.operators.spectra import (
     Preprocessing,
     batch_matrix,
     list_matrix,
+    map_spectra,
+    matrix_list,
     preprocess,
 )
 
@@ -130,7 +132,7 @@ def _merge_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-MERGE_PARTS = 128
+MERGE_PARTS = 32
 
 
 def merge_in_levels(partial: DataFrame, keys: list[str], merge: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
@@ -317,8 +319,6 @@ def feature_moment_stats(
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
         for b in batches:
-            if b.num_rows == 0:
-                continue
             x = preprocess(list_matrix(b.column(column)), params)
             g = np.asarray(b.column(group).to_numpy(zero_copy_only=False))
             for key in np.unique(g):
@@ -340,7 +340,7 @@ def feature_moment_stats(
                 ),
             )
 
-    partial = df.select(group, column).mapInArrow(kernel, _MOMENT_SCHEMA)
+    partial = map_spectra(df.select(group, column), kernel, _MOMENT_SCHEMA)
     return merge_in_levels(partial, ["grp"], _merge_moments)
 
 
