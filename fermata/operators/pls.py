@@ -159,8 +159,6 @@ def cross_product_stats(
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[int, GroupStats] = {}
         for b in batches:
-            if b.num_rows == 0:
-                continue
             x = list_matrix(b.column(column))
             if params is not None:
                 x = preprocess(x, params)
@@ -173,7 +171,7 @@ def cross_product_stats(
         for key, st in acc.items():
             yield _rows_of(key, st)
 
-    partial = df.select(group, label, column).mapInArrow(kernel, _STATS_SCHEMA)
+    partial = map_spectra(df.select(group, label, column), kernel, _STATS_SCHEMA)
     return merge_in_levels(partial, ["grp", "blk"], _merge_rows)
 
 
