@@ -60,7 +60,10 @@ class GroupStats:
         n = self.n + other.n
         delta = other.mean - self.mean
         mean = self.mean + delta * (other.n / n)
-        cross = self.cross + other.cross + np.outer(delta, delta) * (self.n * other.n / n)
+        cross = np.outer(delta, delta)
+        cross *= self.n * other.n / n
+        cross += self.cross
+        cross += other.cross
         return GroupStats(n, mean, cross)
 
 
@@ -90,19 +93,15 @@ ROW_BLOCK = 128
 def _rows_of(grp: int, st: GroupStats, block: int = ROW_BLOCK) -> pa.RecordBatch:
     """One record per block of ``block`` cross-product rows, each with the group's mean."""
     p = st.mean.shape[0]
-    starts = list(range(0, p, block))
-    means = pa.array([st.mean.tolist()] * len(starts), pa.list_(pa.float64()))
-    blocks = pa.array(
-        [np.ascontiguousarray(st.cross[a : a + block]).ravel().tolist() for a in starts],
-        pa.list_(pa.float64()),
-    )
+    blocks = -(-p // block)
+    ends = np.minimum(np.arange(blocks + 1) * block, p) * p
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([grp] * len(starts), pa.int32()),
-            pa.array(list(range(len(starts))), pa.int32()),
-            pa.array([st.n] * len(starts), pa.int64()),
-            means,
-            blocks,
+            pa.array(np.full(blocks, grp, np.int32)),
+            pa.array(np.arange(blocks, dtype=np.int32)),
+            pa.array(np.full(blocks, st.n, np.int64)),
+            matrix_list(np.tile(st.mean, (blocks, 1))),
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(st.cross.ravel())),
         ],
         schema=_STATS_ARROW,
     )
@@ -113,14 +112,15 @@ def _merge_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     ns = pdf["n"].to_numpy(dtype=np.float64)
     means = np.stack(pdf["mean"].to_numpy())
     p = means.shape[1]
-    blocks = np.stack([np.asarray(r, dtype=np.float64).reshape(-1, p) for r in pdf["rows"]])
     blk = int(pdf["blk"].iloc[0])
     lo = blk * ROW_BLOCK
-    hi = lo + blocks.shape[1]
+    hi = min(lo + ROW_BLOCK, p)
     total = ns.sum()
     grand = (ns[:, None] * means).sum(axis=0) / total
     dev = means - grand
-    merged = blocks.sum(axis=0) + (ns[:, None] * dev[:, lo:hi]).T @ dev
+    merged = (ns[:, None] * dev[:, lo:hi]).T @ dev
+    for rows in pdf["rows"]:
+        merged += np.asarray(rows, dtype=np.float64).reshape(-1, p)
     return pd.DataFrame(
         {
             "grp": [int(pdf["grp"].iloc[0])],
