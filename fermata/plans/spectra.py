@@ -25,6 +25,7 @@ from fermata.operators.spectra import (
     DEFAULT_PREPROCESSING,
     Preprocessing,
     list_matrix,
+    map_spectra,
     matrix_list,
     pack_channels,
     preprocess,
@@ -121,13 +122,11 @@ def scaled_features(
 
     def kernel(batches):
         for b in batches:
-            if b.num_rows == 0:
-                continue
             z = (preprocess(list_matrix(b.column(column)), params) - mu) / sd
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [matrix_list(z)], names=[*keep, out])
 
     schema = T.StructType([*[df.schema[k] for k in keep], T.StructField(out, T.ArrayType(T.DoubleType()))])
-    return df.select(*keep, column).mapInArrow(kernel, schema)
+    return map_spectra(df.select(*keep, column), kernel, schema)
 
 
 # Jobs over a data folder ---------------------------------------------------------------------
