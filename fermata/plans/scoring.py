@@ -25,6 +25,7 @@ from fermata.operators.spectra import (
     Preprocessing,
     affine_scores,
     list_matrix,
+    map_spectra,
     pack_channels,
     preprocess,
     preprocessing_matrix,
@@ -187,12 +188,10 @@ def drift_scores(raw: DataFrame, model: CompiledModel) -> DataFrame:
 
     def kernel(batches):
         for b in batches:
-            if b.num_rows == 0:
-                continue
             z = (preprocess(list_matrix(b.column("x")), model.params) - model.mean) / model.scale
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array((z * z).sum(axis=1) / m)], names=["id", "d"])
 
-    return packed.mapInArrow(kernel, "id long, d double").dropDuplicates(["id"])
+    return map_spectra(packed, kernel, "id long, d double").dropDuplicates(["id"])
 
 
 def concentration_distribution(scores: DataFrame, width: float = 1.0) -> DataFrame:
