@@ -246,20 +246,18 @@ def apply_model(
 ) -> DataFrame:
     """Score an array column with a caller-supplied batch predictor (matrix in, vector out).
 
-    The predictor travels to the executors with the task closure and sees one Arrow batch as a
+    The predictor travels to the executors with the task closure and sees a few hundred readings as a
     rows x channels matrix at a time.
     """
     keep = list(keep)
 
     def kernel(batches):
         for b in batches:
-            if b.num_rows == 0:
-                continue
             y = np.asarray(predictor(list_matrix(b.column(column))), dtype=np.float64).reshape(-1)
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [pa.array(y)], names=[*keep, out])
 
     schema = T.StructType([*[df.schema[k] for k in keep], T.StructField(out, T.DoubleType())])
-    return df.select(*keep, column).mapInArrow(kernel, schema)
+    return map_spectra(df.select(*keep, column), kernel, schema)
 
 
 def predict_readings(
