@@ -39,7 +39,7 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("_file").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     before = F.sum("_lines").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
     offsets = files.select("_file", (F.coalesce(before, F.lit(0)) + 1 - F.col("_first")).alias("_offset"))
-    return lines.join(offsets, "_file").withColumn("id", F.col("_row") + F.col("_offset")).drop("_file", "_row", "_offset")
+    return lines.join(F.broadcast(offsets), "_file").withColumn("id", F.col("_row") + F.col("_offset")).drop("_file", "_row", "_offset")
 
 
 def land_csv_export(spark: SparkSession, csv_path: str, out_path: str, rows_per_file: int = 10_000) -> None:
