@@ -177,5 +177,5 @@ def test_feature_moments_and_scale_laws(spark, data_dir):
 
 def test_predictors_get_few_readings_at_a_time(spark):
     rows = spark.range(0, 1_201, numPartitions=1).selectExpr("id", "array(1D, 2D) AS features")
-    sizes = [r.prediction for r in scoring.apply_model(rows, lambda x: np.full(len(x), len(x))).collect()]
+    sizes = [r.prediction for r in S.apply_model(rows, lambda x: np.full(len(x), len(x))).collect()]
     assert len(sizes) == 1_201 and max(sizes) <= 500
