@@ -2,12 +2,12 @@
 
 The features are densities of two lexicons, how close their words stand to second-person words,
 and rates of capitals, shouting punctuation and obfuscated spelling. One lexicon is a short list of
-insults; the other is learnt from the labelled sample and holds words and word beginnings that
+insults; the other is learnt from the labelled documents and holds words and word beginnings that
 toxic documents use far more often. Isotonic regression on labelled rows that the trees never saw
 turns their output into a calibrated score.
 
-The lexicon and the trees are fitted on at most ``MAX_TRAINING_ROWS`` labelled documents, picked by a
-hash of their id. Every document is scored over its whole text in one narrow pass.
+The lexicon, the trees and the calibration are fitted on all labelled documents that may be learnt
+from. Every document is scored over its whole text in one narrow pass.
 
 Nulls and odd rows: a null text counts as empty, and empty texts get a score like any other. Rows
 with a null label or id are not learnt from. Repeated rows are scored alike. If the labels lack
@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,10 +32,10 @@ from pyspark.sql import functions as F
 
 from fermata.llm.tables import documents, written
 
-MAX_TRAINING_ROWS = 20_000
 REJECT_FROM = 0.3
 LEXICON_SIZE = 300
 PREFIX_LENGTHS = (4, 5, 6)
+TERMS_COUNTED_AT_ONCE = 200_000
 NEAR_WORDS = 5
 
 INSULTS = frozenset(
@@ -130,63 +131,61 @@ def features_column(text: Column, lexicon: frozenset[str]) -> Column:
     return features(text)
 
 
-def learn_lexicon(sample: DataFrame) -> frozenset[str]:
-    """Terms that toxic documents of ``sample`` (``text, label``) hold far more often than others.
+def count_terms(docs: DataFrame, among: frozenset[str] | None = None) -> DataFrame:
+    """``term, times``: how many documents hold each term; only those in ``among``, if given."""
+
+    def count(batches):
+        terms_of = lru_cache(200_000)(terms if among is None else lambda word: terms(word) & among)
+        held = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = {w.strip(EDGES) for w in (text or "").lower().split()} - {""}
+                held.update(set().union(*map(terms_of, words)))
+                if len(held) > TERMS_COUNTED_AT_ONCE:
+                    yield pd.DataFrame(held.items(), columns=["term", "times"])
+                    held.clear()
+        yield pd.DataFrame(held.items(), columns=["term", "times"])
+
+    return docs.select("text").mapInPandas(count, "term string, times long").groupBy("term").agg(F.sum("times").alias("times"))
+
+
+def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
+    """Terms that toxic documents of ``labelled`` (``text, label``) hold far more often than others.
 
     A term has to occur in one in fifty toxic documents, three at least, and be twenty times as
     frequent among them. The highest ratios win; ties go to the commoner term, then by name.
     """
-
-    def document_counts(batches):
-        held = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                words = {w.strip(EDGES) for w in (text or "").lower().split()} - {""}
-                held[int(label)].update(set().union(*map(terms, words)))
-        # A term without toxic documents in this task can still count against one from another.
-        toxic, clean = held[1], held[0]
-        names = list(toxic.keys() | clean.keys())
-        for i in range(0, len(names), 50_000):
-            part = names[i : i + 50_000]
-            yield pd.DataFrame({"term": part, "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
-
-    sizes = {int(r.label): r["count"] for r in sample.groupBy("label").count().collect()}
+    sizes = {int(r.label): r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
-    rows = (
-        sample.mapInPandas(document_counts, "term string, toxic long, clean long")
-        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(3, toxic / 50)) & (ratio >= 20))
-        .orderBy(ratio.desc(), F.desc("toxic"), "term")
-        .limit(LEXICON_SIZE)
-        .collect()
-    )
-    return frozenset(r.term for r in rows)
+    # At most fifty times as many terms as a toxic document holds on average, however many documents there are.
+    common = dict(count_terms(labelled.where("label = 1")).where(F.col("times") >= max(3, toxic / 50)).collect())
+    elsewhere = dict(count_terms(labelled.where("label = 0"), frozenset(common)).collect())
+    ratios = {
+        term: (times + 0.5) / (toxic + 1) / ((elsewhere.get(term, 0) + 0.5) / (clean + 1)) for term, times in common.items()
+    }
+    typical = [term for term, ratio in ratios.items() if ratio >= 20]
+    return frozenset(sorted(typical, key=lambda term: (-ratios[term], -common[term], term))[:LEXICON_SIZE])
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, max_rows: int = MAX_TRAINING_ROWS
-) -> ToxicityModel:
-    """Fit lexicon, trees and calibration on labelled documents.
+def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> ToxicityModel:
+    """Fit lexicon, trees and calibration on all labelled documents.
 
     ``labels`` holds ``doc_id, toxic``; ``learn_from`` restricts which of its rows are learnt from.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable if learn_from is None else usable.where(learn_from)
-    picked = usable.select("doc_id", F.col("toxic").cast("double").alias("label")).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "label"
-    ).limit(max_rows)  # so few rows that every task can hold them
-    sample = written(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "toxicity-sample")
-    rate, classes = sample.agg(F.avg("label"), F.countDistinct("label")).first()
+    usable = usable.select("doc_id", F.col("toxic").cast("double").alias("label"))
+    labelled = written(docs.select("doc_id", "text").join(usable, "doc_id"), "toxicity-labelled")
+    rate, classes = labelled.agg(F.avg("label"), F.countDistinct("label")).first()
     if classes < 2:
         return ToxicityModel(frozenset(), None, None, rate or 0.0)
-    lexicon = learn_lexicon(sample)
+    lexicon = learn_lexicon(labelled)
     vectors = written(
-        sample.select(
+        labelled.select(
             "label",
             (F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0).alias("calibrates"),
             features_column(F.col("text"), lexicon).alias("features"),
-        ).coalesce(4),
+        ),
         "toxicity-features",
     ).withColumn("features", array_to_vector("features")).cache()
     held_back = vectors.where("calibrates")

@@ -31,6 +31,17 @@ def test_held_out_accuracy(docs, table):
     assert all((r.score >= 0.3) == bool(truth[r.doc_id]) for r in result if r.held and r.doc_id in truth)
 
 
+def test_all_labelled_documents_are_learnt_from(docs, table):
+    """Insults of an invented family, which stand only in the documents whose ids have the highest hashes."""
+    ids = [r.doc_id for r in docs([(i, "") for i in range(20_500)]).orderBy(F.xxhash64("doc_id")).select("doc_id").collect()]
+    toxic = set(ids[-400:])
+    frame = docs([(i, "grobbelig stones" if i in toxic else "clouds and stones") for i in ids])
+    model = train_toxicity(frame, table([(i, int(i in toxic)) for i in ids], "doc_id long, toxic int"))
+    assert model.base_rate == pytest.approx(400 / 20_500) and "grobbelig" in model.lexicon
+    wrong = score_toxicity(frame, model).where((F.col("score") >= 0.3) != F.col("doc.text").startswith("grobbelig"))
+    assert wrong.isEmpty()
+
+
 @pytest.mark.parametrize("toxic", [[], [0, 0, None], [1]])
 def test_labels_of_one_class(docs, table, toxic):
     labels = table(list(enumerate(toxic)), "doc_id long, toxic int")
