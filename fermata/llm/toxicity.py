@@ -7,7 +7,8 @@ toxic documents use far more often. Isotonic regression on labelled rows that th
 turns their output into a calibrated score.
 
 The lexicon, the trees and the calibration are fitted on all labelled documents that may be learnt
-from. Every document is scored over its whole text in one narrow pass.
+from. Texts without a label are sieved out before the join with the labels, so they are not shuffled.
+Every document is scored over its whole text in one narrow pass.
 
 Nulls and odd rows: a null text counts as empty, and empty texts get a score like any other. Rows
 with a null label or id are not learnt from. Repeated rows are scored alike. If the labels lack
@@ -36,6 +37,7 @@ REJECT_FROM = 0.3
 LEXICON_SIZE = 300
 PREFIX_LENGTHS = (4, 5, 6)
 TERMS_COUNTED_AT_ONCE = 200_000
+SIEVE_BITS = 2**25
 NEAR_WORDS = 5
 
 INSULTS = frozenset(
@@ -167,6 +169,21 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
     return frozenset(sorted(typical, key=lambda term: (-ratios[term], -common[term], term))[:LEXICON_SIZE])
 
 
+def sieve_by_id(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``doc_id`` is not in ``wanted``; all others stay.
+
+    The ids of ``wanted`` set bits by their hash, 64 to a row. However many ids there are, the table that
+    every task gets has at most ``SIEVE_BITS / 64`` rows; more ids only let more other rows pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_BITS))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    # Equal ids of different types have different hashes.
+    ids = wanted.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = ids.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
+    return docs.join(F.broadcast(sieve), (word == sieve["word"]) & (F.getbit("bits", place) == 1), "left_semi")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> ToxicityModel:
     """Fit lexicon, trees and calibration on all labelled documents.
 
@@ -175,7 +192,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable if learn_from is None else usable.where(learn_from)
     usable = usable.select("doc_id", F.col("toxic").cast("double").alias("label"))
-    labelled = written(docs.select("doc_id", "text").join(usable, "doc_id"), "toxicity-labelled")
+    texts = sieve_by_id(docs.select("doc_id", "text"), usable)
+    labelled = written(texts.join(usable, "doc_id"), "toxicity-labelled")
     rate, classes = labelled.agg(F.avg("label"), F.countDistinct("label")).first()
     if classes < 2:
         return ToxicityModel(frozenset(), None, None, rate or 0.0)

@@ -3,7 +3,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fermata.llm.toxicity import WordKinds, held_out, run_toxicity, score_toxicity, text_features, train_toxicity
+from fermata.llm.toxicity import (
+    WordKinds,
+    held_out,
+    run_toxicity,
+    score_toxicity,
+    sieve_by_id,
+    text_features,
+    train_toxicity,
+)
 
 FILLER = "the plan was read again and every note about water trees roads stones clouds was kept".split()
 
@@ -42,6 +50,14 @@ def test_all_labelled_documents_are_learnt_from(docs, table):
     assert wrong.isEmpty()
 
 
+@pytest.mark.parametrize("id_type", ["long", "int", "string"])
+def test_sieve_keeps_labelled_documents_and_few_others(docs, table, id_type):
+    frame = docs([(i, "a") for i in [*range(-3000, 3000), 6, None]])
+    wanted = table([(i,) for i in range(-3000, 3000, 3)], "doc_id long").select(F.col("doc_id").cast(id_type))
+    kept = [r.doc_id for r in sieve_by_id(frame, wanted).collect()]
+    assert set(range(-3000, 3000, 3)) <= set(kept) and kept.count(6) == 2 and len(kept) < 2010
+
+
 @pytest.mark.parametrize("toxic", [[], [0, 0, None], [1]])
 def test_labels_of_one_class(docs, table, toxic):
     labels = table(list(enumerate(toxic)), "doc_id long, toxic int")
